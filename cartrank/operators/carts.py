@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartrank.operators.joins import broadcast_if_small
 from cartrank.operators.ranking import row_numbers, top_k_per_group
 from cartrank.params import SERVED_LIST_SIZE
 
@@ -44,7 +43,7 @@ def clean_carts(raw_carts: DataFrame, products: DataFrame) -> DataFrame:
         "context_id", "product_id", quantity.alias("quantity")
     )
     known = products.select("product_id")
-    return lines.join(broadcast_if_small(known), "product_id", "left_semi").select(
+    return lines.join(known, "product_id", "left_semi").select(
         "context_id", "product_id", "quantity"
     )
 
@@ -138,7 +137,7 @@ def replay_carts(actions: DataFrame, feed_stock: DataFrame, chunk: int = 4096) -
         acts.where(F.col("product_id").isNotNull() & F.col("action").isin("change", "remove"))
         .join(resets, "context_id", "left")
         .where(F.col("_reset").isNull() | (F.col("seq") > F.col("_reset")))
-        .join(broadcast_if_small(stock), "product_id")
+        .join(stock, "product_id")
         .where((F.col("action") == "remove") | F.col("delta").isNotNull())
         .select(
             "context_id",

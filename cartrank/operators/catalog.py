@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartrank.functions.exprs import product_key
-from cartrank.operators.joins import broadcast_if_small
 
 
 def distinct_feed(feed: DataFrame) -> DataFrame:
@@ -45,7 +44,7 @@ def conform_catalog(feed: DataFrame, prefixes: DataFrame) -> DataFrame:
     at 0.
     """
     products = distinct_feed(feed)
-    prefix_table = broadcast_if_small(prefixes.select("category", "prefix").dropDuplicates(["category"]))
+    prefix_table = prefixes.select("category", "prefix").dropDuplicates(["category"])
     joined = products.join(prefix_table, "category", "left")
     price = F.bround(_exact_decimal("price"), 2).cast("decimal(12,2)")
     discount = F.col("discountPercentage").cast("decimal(12,6)")

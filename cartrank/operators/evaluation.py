@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartrank.functions.exprs import mean_of_micro, micro_units, round6, utc_instant
-from cartrank.operators.joins import broadcast_if_small
 from cartrank.params import CUTOFF, K_VALUES, SPARSE_HISTORY_BELOW, STRATEGY_REASONS
 
 STRATEGIES = tuple(STRATEGY_REASONS)
@@ -75,7 +74,7 @@ def ranking_metrics(
     targets = contexts.select("context_id", "targets")
     hits = (
         recs.join(targets, "context_id")
-        .join(broadcast_if_small(pop), "product_id", "left")
+        .join(F.broadcast(pop), "product_id", "left")
         .select(
             "strategy", "context_id", "rank",
             F.array_contains("targets", F.col("product_id")).alias("_hit"),

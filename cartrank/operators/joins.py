@@ -41,7 +41,9 @@ def salted_self_pairs(
     hot = sizes.where(F.col("_n") > rows_per_task).select(
         group, F.least(F.lit(max_salt), F.ceil(F.col("_n") / F.lit(rows_per_task))).cast("int").alias("_buckets")
     )
-    tagged = items.join(broadcast_if_small(hot), group, "left").withColumn(
+    # The hot-group list has at most (rows / rows_per_task) entries; Spark broadcasts it
+    # when its runtime size is under the broadcast threshold.
+    tagged = items.join(hot, group, "left").withColumn(
         "_buckets", F.coalesce(F.col("_buckets"), F.lit(1))
     )
     cols_a = [F.col(group), F.col(item).alias("item_a")]

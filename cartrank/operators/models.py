@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartrank.functions.exprs import round6
 from cartrank.operators.behavior import popularity_weight
-from cartrank.operators.joins import broadcast_if_small, salted_self_pairs
+from cartrank.operators.joins import salted_self_pairs
 from cartrank.operators.ranking import top_k_per_group
 from cartrank.params import MIN_PAIR_SUPPORT, NEIGHBOURS_PER_PRODUCT, POPULARITY_LIST_SIZE
 
@@ -94,7 +94,7 @@ def cosine_pairs(interactions: DataFrame) -> DataFrame:
         "customer_id", "product_id", "interaction_strength"
     )
     norms = item_norms(positive)
-    with_norm = positive.join(broadcast_if_small(norms), "product_id").select(
+    with_norm = positive.join(norms, "product_id").select(
         "customer_id", F.struct("product_id", "norm").alias("item"), "interaction_strength"
     )
     pairs = salted_self_pairs(with_norm, "customer_id", "item", "interaction_strength")
@@ -124,3 +124,52 @@ def nest_neighbors(edges: DataFrame, model: str) -> DataFrame:
             ),
         ).alias("candidates")
     ).select(F.lit(model).alias("model"), "product_id", "candidates")
+
+
+def approx_item_similarity(
+    interactions: DataFrame, k: int = NEIGHBOURS_PER_PRODUCT, per_customer: int = 50
+) -> DataFrame:
+    """Item-similarity neighbours for catalogues too large for every pair.
+
+    Candidate pairs come only from each customer's ``per_customer`` strongest items,
+    so a customer adds at most per_customer^2 / 2 pairs however long their history.
+    Every candidate's score is then the exact cosine: the dot product is summed over
+    all shared customers by joining the pair to the interactions of its product with
+    fewer customers, so reported scores carry no error and only recall is traded.
+    """
+    positive = interactions.where(F.col("interaction_strength") > 0).select(
+        "customer_id", "product_id", F.col("interaction_strength").alias("s")
+    )
+    stats = positive.groupBy("product_id").agg(
+        F.sqrt(F.sum(F.col("s") * F.col("s"))).alias("norm"), F.count(F.lit(1)).alias("n")
+    )
+    strongest = top_k_per_group(positive, ["customer_id"], "s", "product_id", per_customer, "_r")
+    candidates = (
+        salted_self_pairs(strongest.select("customer_id", "product_id"), "customer_id", "product_id")
+        .select("item_a", "item_b")
+        .distinct()
+    )
+    sized = (
+        candidates.join(stats.select(F.col("product_id").alias("item_a"), F.col("n").alias("na"), F.col("norm").alias("norm_a")), "item_a")
+        .join(stats.select(F.col("product_id").alias("item_b"), F.col("n").alias("nb"), F.col("norm").alias("norm_b")), "item_b")
+    )
+    # Walk the customers of the smaller product and look the other one up.
+    oriented = sized.select(
+        "item_a", "item_b", "norm_a", "norm_b",
+        F.when(F.col("na") <= F.col("nb"), F.col("item_a")).otherwise(F.col("item_b")).alias("_walk"),
+        F.when(F.col("na") <= F.col("nb"), F.col("item_b")).otherwise(F.col("item_a")).alias("_look"),
+    )
+    walked = oriented.join(
+        positive.select(F.col("product_id").alias("_walk"), "customer_id", F.col("s").alias("s_walk")), "_walk"
+    ).join(
+        positive.select(F.col("product_id").alias("_look"), "customer_id", F.col("s").alias("s_look")),
+        ["_look", "customer_id"],
+    )
+    scores = walked.groupBy("item_a", "item_b", "norm_a", "norm_b").agg(
+        F.sum(F.col("s_walk") * F.col("s_look")).alias("dot")
+    ).select(
+        F.col("item_a").alias("product_a"),
+        F.col("item_b").alias("product_b"),
+        (F.col("dot") / (F.col("norm_a") * F.col("norm_b"))).alias("score"),
+    ).where(F.col("score") > 0)
+    return item_similarity(scores, k)

@@ -14,8 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartrank.operators.joins import broadcast_if_small
-from cartrank.operators.ranking import apply_business_rules, normalized, row_numbers
+from cartrank.operators.ranking import apply_business_rules, normalized
 from cartrank.params import CATEGORY_CAP, HYBRID_SIGNALS, OFFLINE_LIST_SIZE, POPULARITY_LIST_SIZE
 
 
@@ -142,17 +141,19 @@ def _base_rankings(products: DataFrame, pop: DataFrame, w: Mapping[str, float],
     its category is preferred. Returns per-category rankings for both cases and the
     list of every category's first ``depth_cap`` non-preferred products in global
     order (with ``slot`` numbered from 1)."""
-    stock = products.where(F.col("in_stock")).select("product_id", "category").join(
-        broadcast_if_small(pop), "product_id", "left"
-    )
+    stock = products.where(F.col("in_stock")).select("product_id", "category").join(F.broadcast(pop), "product_id", "left")
     p = F.coalesce(F.col("pop"), F.lit(0.0))
     s0, _ = _weighted_sum(w, p, F.lit(0.0), F.lit(0.0), F.lit(0.0))
     s1, _ = _weighted_sum(w, p, F.lit(1.0), F.lit(0.0), F.lit(0.0))
     base = stock.select("product_id", "category", s0.alias("_s0"), s1.alias("_s1"))
-    r0 = row_numbers(base, ["category"], [F.col("_s0").desc(), F.col("product_id")], "_r")
-    r1 = row_numbers(base, ["category"], [F.col("_s1").desc(), F.col("product_id")], "_r")
+    # Catalogue-sized windows: one category's in-stock products per window partition.
+    w0 = Window.partitionBy("category").orderBy(F.col("_s0").desc(), F.col("product_id"))
+    w1 = Window.partitionBy("category").orderBy(F.col("_s1").desc(), F.col("product_id"))
+    r0 = base.withColumn("_r", F.row_number().over(w0))
+    r1 = base.withColumn("_r", F.row_number().over(w1))
+    # depth_cap rows per category: the single ordering partition is small.
     capped = r0.where(F.col("_r") <= depth_cap)
-    lead = row_numbers(capped, [], [F.col("_s0").desc(), F.col("product_id")], "slot")
+    lead = capped.withColumn("slot", F.row_number().over(Window.orderBy(F.col("_s0").desc(), F.col("product_id"))))
     return r0.select("category", "_r", "product_id"), r1.select("category", "_r", "product_id"), lead.select("slot", "product_id")
 
 
@@ -240,7 +241,7 @@ def recommend_hybrid(
     scored = (
         cands.join(products.select("product_id", "category"), "product_id")
         .join(prefs, "context_id")
-        .join(broadcast_if_small(pop), "product_id", "left")
+        .join(F.broadcast(pop), "product_id", "left")
         .join(basket, ["context_id", "product_id"], "left")
         .join(sim, ["context_id", "product_id"], "left")
     )

@@ -1,8 +1,10 @@
 """Event validation: classify every raw event and split the valid and quarantined layers.
 
 One shuffle on event_id numbers the copies of each event; the product and customer
-checks are joins against distinct key sets (broadcast when they are small, else a
-sort-merge join whose hot product or customer partitions adaptive execution splits).
+checks are left joins against distinct key sets. Spark broadcasts a key set when its
+size statistics are under the broadcast threshold (checked again at run time by
+adaptive execution); beyond it the join is a sort-merge join whose hot product or
+customer partitions adaptive skew handling splits.
 """
 
 from __future__ import annotations
@@ -11,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartrank.functions.exprs import utc_day, utc_instant
-from cartrank.operators.joins import broadcast_if_small
 from cartrank.params import CUTOFF, EVENT_TYPES
 from cartrank.sources.tables import EVENT_COLUMNS
 
@@ -42,8 +43,8 @@ def flag_references(events: DataFrame, products: DataFrame, shoppers: DataFrame)
     product_keys = products.select(F.col("product_id").alias("_pk")).distinct()
     customer_keys = shoppers.select(F.col("customer_id").alias("_ck")).distinct()
     return (
-        events.join(broadcast_if_small(product_keys), F.col("product_id") == F.col("_pk"), "left")
-        .join(broadcast_if_small(customer_keys), F.col("customer_id") == F.col("_ck"), "left")
+        events.join(product_keys, F.col("product_id") == F.col("_pk"), "left")
+        .join(customer_keys, F.col("customer_id") == F.col("_ck"), "left")
         .withColumn("_known_product", F.col("_pk").isNotNull())
         .withColumn("_known_customer", F.col("_ck").isNotNull())
         .drop("_pk", "_ck")

@@ -230,3 +230,7 @@ def describe_recommendations(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F", "EVENT_COLUMNS"}]
+
+
+def approx_item_similarity(spark: SparkSession, root: str) -> DataFrame:
+    return models.approx_item_similarity(Shop(spark, root).interactions)

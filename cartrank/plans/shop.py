@@ -1,6 +1,7 @@
 """The lazy dataflow of the shop: every derived table as a DataFrame built once per
 ``Shop`` from the raw tables in one folder. Nothing here runs a job except the
-small row-count checks behind broadcast hints."""
+lookups of a few parameters (hybrid weight rows). Tables read by several stages
+are persisted once per ``Shop``."""
 
 from __future__ import annotations
 
@@ -28,20 +29,26 @@ class Shop:
     stored models, so later stages read layers instead of recomputing them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, cutoff: str = CUTOFF):
+    def __init__(self, spark: SparkSession, root: str, cutoff: str = CUTOFF, cache: bool = True):
         self.spark = spark
         self.root = root
         self.cutoff = cutoff
         self.t = Tables(spark, root)
+        self._cache = cache
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Persist a table that several later stages read, so it is computed once.
+        Persisted blocks lost with an executor are recomputed from their lineage."""
+        return df.persist() if self._cache else df
 
     # ---- catalogue
     @cached_property
     def products(self) -> DataFrame:
-        return catalog.product_dimension(self.t.product_feed)
+        return self._keep(catalog.product_dimension(self.t.product_feed))
 
     @cached_property
     def conformed(self) -> DataFrame:
-        return catalog.conform_catalog(self.t.product_feed, self.t.category_prefixes)
+        return self._keep(catalog.conform_catalog(self.t.product_feed, self.t.category_prefixes))
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -54,7 +61,7 @@ class Shop:
     # ---- events
     @cached_property
     def classified(self) -> DataFrame:
-        return validation.validate_events(self.t.shop_events, self.products, self.t.shoppers)
+        return self._keep(validation.validate_events(self.t.shop_events, self.products, self.t.shoppers))
 
     @cached_property
     def valid(self) -> DataFrame:
@@ -70,7 +77,7 @@ class Shop:
 
     @cached_property
     def interactions(self) -> DataFrame:
-        return behavior.interaction_strength(self.training)
+        return self._keep(behavior.interaction_strength(self.training))
 
     # ---- models
     @cached_property
@@ -79,11 +86,11 @@ class Shop:
 
     @cached_property
     def global_list(self) -> DataFrame:
-        return models.global_popularity(self.popularity)
+        return self._keep(models.global_popularity(self.popularity))
 
     @cached_property
     def category_list(self) -> DataFrame:
-        return models.category_popularity(self.global_list, self.products)
+        return self._keep(models.category_popularity(self.global_list, self.products))
 
     @cached_property
     def baskets(self) -> DataFrame:
@@ -95,7 +102,7 @@ class Shop:
 
     @cached_property
     def fbt(self) -> DataFrame:
-        return models.frequently_bought_together(self.copurchase)
+        return self._keep(models.frequently_bought_together(self.copurchase))
 
     @cached_property
     def cosine(self) -> DataFrame:
@@ -103,11 +110,11 @@ class Shop:
 
     @cached_property
     def similarity(self) -> DataFrame:
-        return models.item_similarity(self.cosine)
+        return self._keep(models.item_similarity(self.cosine))
 
     @cached_property
     def pop_signal(self) -> DataFrame:
-        return recommend.popularity_signal(self.global_list)
+        return self._keep(recommend.popularity_signal(self.global_list))
 
     # ---- evaluation
     @cached_property
@@ -116,7 +123,7 @@ class Shop:
 
     @cached_property
     def contexts(self) -> DataFrame:
-        return evaluation.evaluation_contexts(self.history_targets, self.t.shoppers)
+        return self._keep(evaluation.evaluation_contexts(self.history_targets, self.t.shoppers))
 
     @cached_property
     def weights(self) -> dict[str, float]:
@@ -199,7 +206,7 @@ class Shop:
     # ---- carts
     @cached_property
     def cart_lines(self) -> DataFrame:
-        return carts.clean_carts(self.t.stored_carts, self.products)
+        return self._keep(carts.clean_carts(self.t.stored_carts, self.products))
 
     @cached_property
     def feed_stock(self) -> DataFrame:

@@ -57,17 +57,16 @@ def land(spark: SparkSession, root: str, layers: Layers) -> DataFrame:
 
 def validate(spark: SparkSession, root: str, layers: Layers, raw_from_layer: bool = False) -> tuple[DataFrame, DataFrame]:
     """Valid layer (partitioned by event_date) and quarantine layer; logs both counts."""
-    shop = Shop(spark, root)
+    shop = Shop(spark, root, workspace=layers.path("staging"))
+    # Classify once into a written table and split that table: the two layers never
+    # re-run the duplicate window.
     if raw_from_layer:
         events = read_typed(spark, layers.path("raw", "shop_events"), EVENTS)
         shoppers = read_typed(spark, layers.path("raw", "shoppers"), SHOPPERS)
-        classified = validation.validate_events(events, shop.products, shoppers)
+        _write(validation.validate_events(events, shop.products, shoppers), layers.path("staging", "classified"))
+        written = spark.read.parquet(layers.path("staging", "classified"))
     else:
-        classified = shop.classified
-    # Classify once, write it, and split the written table: the two layers never
-    # re-run the duplicate window.
-    _write(classified, layers.path("staging", "classified"))
-    written = spark.read.parquet(layers.path("staging", "classified"))
+        written = shop.classified
     _write(validation.valid_events(written).repartition("event_date"), layers.path("valid", "events"), "event_date")
     _write(validation.quarantined_events(written), layers.path("valid", "quarantine"))
     valid = read_typed(spark, layers.path("valid", "events"), EVENTS)
@@ -95,7 +94,7 @@ MODEL_NAMES = ("popularity", "category_popularity", "frequently_bought_together"
 def train(spark: SparkSession, root: str, layers: Layers, cutoff: str) -> dict[str, DataFrame]:
     """The four models from the written valid layer (holdout events are filtered out
     before any model sees them); each model table is written."""
-    shop = Shop(spark, root, cutoff)
+    shop = Shop(spark, root, cutoff, workspace=layers.path("work"))
     valid = read_valid(spark, layers)
     training = validation.training_events(valid, cutoff)
     interactions_path = layers.path("curated", "interactions")
@@ -116,7 +115,7 @@ def train(spark: SparkSession, root: str, layers: Layers, cutoff: str) -> dict[s
 
 def shop_on_layers(spark: SparkSession, root: str, layers: Layers, cutoff: str) -> Shop:
     """A Shop whose valid events and models are the written layers."""
-    shop = Shop(spark, root, cutoff)
+    shop = Shop(spark, root, cutoff, workspace=layers.path("work"))
     shop.__dict__["valid"] = read_valid(spark, layers)
     stored = {n: spark.read.parquet(layers.path("models", n)) for n in MODEL_NAMES}
     shop.__dict__["global_list"] = stored["popularity"]
@@ -130,10 +129,7 @@ def evaluate(spark: SparkSession, root: str, layers: Layers, cutoff: str) -> Dat
     """Evaluation tables from the valid layer and stored models: contexts, the
     per-customer metrics, the summary, the segment breakdown and the population."""
     shop = shop_on_layers(spark, root, layers, cutoff)
-    _write(shop.contexts, layers.path("evaluation", "contexts"))
-    shop.__dict__["contexts"] = spark.read.parquet(layers.path("evaluation", "contexts"))
-    _write(shop.all_recs, layers.path("evaluation", "recommendations"))
-    shop.__dict__["all_recs"] = spark.read.parquet(layers.path("evaluation", "recommendations"))
+    # The contexts and every strategy's lists are written by the shop under work/.
     _write(shop.metrics, layers.path("evaluation", "metrics"))
     metrics = spark.read.parquet(layers.path("evaluation", "metrics"))
     _write(evaluation.evaluation_by_segment(metrics), layers.path("evaluation", "by_segment"))

@@ -1,7 +1,12 @@
-"""The lazy dataflow of the shop: every derived table as a DataFrame built once per
-``Shop`` from the raw tables in one folder. Nothing here runs a job except the
-lookups of a few parameters (hybrid weight rows). Tables read by several stages
-are persisted once per ``Shop``."""
+"""The dataflow of the shop: every derived table as a DataFrame built once per
+``Shop`` from the raw tables in one folder.
+
+Tables that several stages read (the product dimension, the classified events,
+interactions, the four models, the evaluation contexts and their recommendations)
+are written once per ``Shop`` as Parquet under the session's shared checkpoint
+folder and read back. That computes each once, survives lost executors, and keeps
+every later plan short: it starts from a scan instead of repeating the lineage.
+Everything else stays lazy."""
 
 from __future__ import annotations
 
@@ -20,6 +25,7 @@ from cartrank.params import (
 )
 from cartrank.sources.tables import Tables
 from cartrank.sources.weights import hybrid_configs, selected_weights
+from cartrank.sources.workspace import new_run_folder
 
 
 class Shop:
@@ -29,26 +35,36 @@ class Shop:
     stored models, so later stages read layers instead of recomputing them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, cutoff: str = CUTOFF, cache: bool = True):
+    def __init__(
+        self, spark: SparkSession, root: str, cutoff: str = CUTOFF, cache: bool = True, workspace: str | None = None
+    ):
         self.spark = spark
         self.root = root
         self.cutoff = cutoff
         self.t = Tables(spark, root)
         self._cache = cache
-
-    def _keep(self, df: DataFrame) -> DataFrame:
-        """Persist a table that several later stages read, so it is computed once.
-        Persisted blocks lost with an executor are recomputed from their lineage."""
-        return df.persist() if self._cache else df
+        self._run = workspace
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a table that several later stages read and read it back, so it is
+        computed once, survives the loss of any executor, and later plans start from
+        a Parquet scan (with its statistics) instead of repeating its lineage."""
+        if not self._cache:
+            return df
+        if self._run is None:
+            self._run = new_run_folder(self.spark, "shop")
+        path = f"{self._run}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     # ---- catalogue
     @cached_property
     def products(self) -> DataFrame:
-        return self._keep(catalog.product_dimension(self.t.product_feed))
+        return self._keep(catalog.product_dimension(self.t.product_feed), "products")
 
     @cached_property
     def conformed(self) -> DataFrame:
-        return self._keep(catalog.conform_catalog(self.t.product_feed, self.t.category_prefixes))
+        return self._keep(catalog.conform_catalog(self.t.product_feed, self.t.category_prefixes), "conformed")
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -61,7 +77,7 @@ class Shop:
     # ---- events
     @cached_property
     def classified(self) -> DataFrame:
-        return self._keep(validation.validate_events(self.t.shop_events, self.products, self.t.shoppers))
+        return self._keep(validation.validate_events(self.t.shop_events, self.products, self.t.shoppers), "classified")
 
     @cached_property
     def valid(self) -> DataFrame:
@@ -77,7 +93,7 @@ class Shop:
 
     @cached_property
     def interactions(self) -> DataFrame:
-        return self._keep(behavior.interaction_strength(self.training))
+        return self._keep(behavior.interaction_strength(self.training), "interactions")
 
     # ---- models
     @cached_property
@@ -86,11 +102,11 @@ class Shop:
 
     @cached_property
     def global_list(self) -> DataFrame:
-        return self._keep(models.global_popularity(self.popularity))
+        return self._keep(models.global_popularity(self.popularity), "global_list")
 
     @cached_property
     def category_list(self) -> DataFrame:
-        return self._keep(models.category_popularity(self.global_list, self.products))
+        return self._keep(models.category_popularity(self.global_list, self.products), "category_list")
 
     @cached_property
     def baskets(self) -> DataFrame:
@@ -102,7 +118,7 @@ class Shop:
 
     @cached_property
     def fbt(self) -> DataFrame:
-        return self._keep(models.frequently_bought_together(self.copurchase))
+        return self._keep(models.frequently_bought_together(self.copurchase), "fbt")
 
     @cached_property
     def cosine(self) -> DataFrame:
@@ -110,11 +126,11 @@ class Shop:
 
     @cached_property
     def similarity(self) -> DataFrame:
-        return self._keep(models.item_similarity(self.cosine))
+        return self._keep(models.item_similarity(self.cosine), "similarity")
 
     @cached_property
     def pop_signal(self) -> DataFrame:
-        return self._keep(recommend.popularity_signal(self.global_list))
+        return self._keep(recommend.popularity_signal(self.global_list), "pop_signal")
 
     # ---- evaluation
     @cached_property
@@ -123,7 +139,7 @@ class Shop:
 
     @cached_property
     def contexts(self) -> DataFrame:
-        return self._keep(evaluation.evaluation_contexts(self.history_targets, self.t.shoppers))
+        return self._keep(evaluation.evaluation_contexts(self.history_targets, self.t.shoppers), "contexts")
 
     @cached_property
     def weights(self) -> dict[str, float]:
@@ -161,7 +177,7 @@ class Shop:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out
+        return self._keep(out, "all_recs")
 
     @cached_property
     def metrics(self) -> DataFrame:
@@ -206,7 +222,7 @@ class Shop:
     # ---- carts
     @cached_property
     def cart_lines(self) -> DataFrame:
-        return self._keep(carts.clean_carts(self.t.stored_carts, self.products))
+        return self._keep(carts.clean_carts(self.t.stored_carts, self.products), "cart_lines")
 
     @cached_property
     def feed_stock(self) -> DataFrame:

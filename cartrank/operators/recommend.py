@@ -135,24 +135,26 @@ def _check_weights(w: Mapping[str, float]) -> None:
         raise ValueError(f"hybrid weights must be non-negative numbers: {bad}")
 
 
-def _base_rankings(products: DataFrame, pop: DataFrame, w: Mapping[str, float], depth_cap: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _base_rankings(
+    products: DataFrame, pop: DataFrame, w: Mapping[str, float], depth_cap: int, deepest: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Context-free rankings of in-stock products for a product with no basket or
     similarity signal: its score then depends on the context only through whether
-    its category is preferred. Returns per-category rankings for both cases and the
-    list of every category's first ``depth_cap`` non-preferred products in global
-    order (with ``slot`` numbered from 1)."""
+    its category is preferred. Returns per-category rankings for both cases, cut at
+    rank ``deepest``, and the list of every category's first ``depth_cap``
+    non-preferred products in global order (with ``slot`` numbered from 1)."""
     stock = products.where(F.col("in_stock")).select("product_id", "category").join(F.broadcast(pop), "product_id", "left")
     p = F.coalesce(F.col("pop"), F.lit(0.0))
     s0, _ = _weighted_sum(w, p, F.lit(0.0), F.lit(0.0), F.lit(0.0))
     s1, _ = _weighted_sum(w, p, F.lit(1.0), F.lit(0.0), F.lit(0.0))
     base = stock.select("product_id", "category", s0.alias("_s0"), s1.alias("_s1"))
-    # Catalogue-sized windows: one category's in-stock products per window partition.
+    # Per-category windows cut at a literal rank: Spark plans a partial group limit before the shuffle.
     w0 = Window.partitionBy("category").orderBy(F.col("_s0").desc(), F.col("product_id"))
     w1 = Window.partitionBy("category").orderBy(F.col("_s1").desc(), F.col("product_id"))
-    r0 = base.withColumn("_r", F.row_number().over(w0))
-    r1 = base.withColumn("_r", F.row_number().over(w1))
+    r0 = base.withColumn("_r", F.row_number().over(w0)).where(F.col("_r") <= F.lit(deepest))
+    r1 = base.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= F.lit(deepest))
     # depth_cap rows per category: the single ordering partition is small.
-    capped = r0.where(F.col("_r") <= depth_cap)
+    capped = base.withColumn("_r", F.row_number().over(w0)).where(F.col("_r") <= F.lit(depth_cap))
     lead = capped.withColumn("slot", F.row_number().over(Window.orderBy(F.col("_s0").desc(), F.col("product_id"))))
     return r0.select("category", "_r", "product_id"), r1.select("category", "_r", "product_id"), lead.select("slot", "product_id")
 
@@ -180,8 +182,16 @@ def hybrid_candidates(
     """
     _check_weights(w)
     depth = min(cap, k) if cap is not None else k
-    r0, r1, lead = _base_rankings(products, pop, w, depth)
     lines = cart_lines(contexts)
+    in_cat = lines.join(products.select("product_id", "category"), "product_id").groupBy("context_id", "category").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    # No context reads past rank depth + (its cart items in the category) of any
+    # category, so each category's ranking is cut at depth + the largest such count.
+    # The cut is a literal, so Spark limits every category map-side before the
+    # shuffle and a category holding much of the catalogue never lands in one task.
+    deepest = depth + int(in_cat.agg(F.coalesce(F.max("_n"), F.lit(0))).first()[0])
+    r0, r1, lead = _base_rankings(products, pop, w, depth, deepest)
     m = lines.groupBy("context_id").agg(F.count(F.lit(1)).alias("_m"))
     sizes = contexts.select("context_id").join(m, "context_id", "left").select(
         "context_id", F.coalesce(F.col("_m"), F.lit(0)).alias("_m")
@@ -190,9 +200,6 @@ def hybrid_candidates(
         "context_id", F.explode(F.sequence(F.lit(1), F.lit(k) + F.col("_m"))).alias("slot")
     ).join(lead, "slot").select("context_id", "product_id")
 
-    in_cat = lines.join(products.select("product_id", "category"), "product_id").groupBy("context_id", "category").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
     route_cart = in_cat.select(
         "context_id", "category", F.explode(F.sequence(F.lit(1), F.lit(depth) + F.col("_n"))).alias("_r")
     ).join(r0, ["category", "_r"]).select("context_id", "product_id")

@@ -26,6 +26,7 @@ def salted_self_pairs(
     value: str | None = None,
     rows_per_task: int = 2_000,
     max_salt: int = 256,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Ordered item pairs (a < b) that share a group, one row per pair and group.
 
@@ -35,7 +36,8 @@ def salted_self_pairs(
     ``ceil(n / rows_per_task)`` buckets by a hash of the item, and only those groups'
     right-side rows are replicated once per bucket. Small groups use one bucket, so
     the common case costs a plain self-join. Returns columns
-    ``group, item_a, item_b`` and, when ``value`` is given, ``value_a, value_b``.
+    ``group, item_a, item_b``, when ``value`` is given ``value_a, value_b``, and
+    ``<c>_a, <c>_b`` for every column ``c`` in ``carry``.
     """
     sizes = items.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     hot = sizes.where(F.col("_n") > rows_per_task).select(
@@ -51,6 +53,8 @@ def salted_self_pairs(
     if value is not None:
         cols_a.append(F.col(value).alias("value_a"))
         cols_b.append(F.col(value).alias("value_b"))
+    cols_a += [F.col(c).alias(f"{c}_a") for c in carry]
+    cols_b += [F.col(c).alias(f"{c}_b") for c in carry]
     left = tagged.select(*cols_a, F.pmod(F.xxhash64(F.col(item)), F.col("_buckets")).cast("int").alias("_bucket"))
     right = tagged.select(*cols_b, F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)).alias("_bucket"))
     return left.join(right, [group, "_bucket"]).where(F.col("item_a") < F.col("item_b")).drop("_bucket")

@@ -94,15 +94,15 @@ def cosine_pairs(interactions: DataFrame) -> DataFrame:
         "customer_id", "product_id", "interaction_strength"
     )
     norms = item_norms(positive)
-    with_norm = positive.join(norms, "product_id").select(
-        "customer_id", F.struct("product_id", "norm").alias("item"), "interaction_strength"
+    with_norm = positive.join(norms, "product_id")
+    pairs = salted_self_pairs(with_norm, "customer_id", "product_id", "interaction_strength", carry=("norm",))
+    dots = pairs.groupBy("item_a", "item_b", "norm_a", "norm_b").agg(
+        F.sum(F.col("value_a") * F.col("value_b")).alias("dot")
     )
-    pairs = salted_self_pairs(with_norm, "customer_id", "item", "interaction_strength")
-    dots = pairs.groupBy("item_a", "item_b").agg(F.sum(F.col("value_a") * F.col("value_b")).alias("dot"))
     return dots.select(
-        F.col("item_a.product_id").alias("product_a"),
-        F.col("item_b.product_id").alias("product_b"),
-        (F.col("dot") / (F.col("item_a.norm") * F.col("item_b.norm"))).alias("score"),
+        F.col("item_a").alias("product_a"),
+        F.col("item_b").alias("product_b"),
+        (F.col("dot") / (F.col("norm_a") * F.col("norm_b"))).alias("score"),
     ).where(F.col("score") > 0)
 
 

@@ -188,8 +188,7 @@ WHERE rank <= 5
 )
 PURCHASE_BASKETS_SQL = _q("SELECT * FROM baskets")
 COPURCHASE_PAIRS_SQL = _q("SELECT * FROM pairs")
-FREQUENTLY_BOUGHT_TOGETHER_SQL = _q(
-    """
+_FBT_BODY = """
 SELECT product_id, candidate_id, score, CAST(rank AS INTEGER) AS rank FROM (
   SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY score DESC, candidate_id) AS rank FROM (
     SELECT product_a AS product_id, product_b AS candidate_id, CAST(support AS DOUBLE) AS score FROM pairs
@@ -197,13 +196,12 @@ SELECT product_id, candidate_id, score, CAST(rank AS INTEGER) AS rank FROM (
     SELECT product_b, product_a, CAST(support AS DOUBLE) FROM pairs))
 WHERE rank <= 4
 """
-)
+FREQUENTLY_BOUGHT_TOGETHER_SQL = _q(_FBT_BODY)
 ITEM_NORMS_SQL = _q(
     "SELECT product_id, sqrt(sum(interaction_strength * interaction_strength)) AS norm FROM interactions GROUP BY 1"
 )
 COSINE_PAIRS_SQL = _q("SELECT * FROM cosine")
-ITEM_SIMILARITY_SQL = _q(
-    """
+_SIMILARITY_BODY = """
 SELECT product_id, candidate_id, floor(score * 1e6 + 0.5) / 1e6 AS score, CAST(rank AS INTEGER) AS rank FROM (
   SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY score DESC, candidate_id) AS rank FROM (
     SELECT product_a AS product_id, product_b AS candidate_id, score FROM cosine
@@ -211,6 +209,22 @@ SELECT product_id, candidate_id, floor(score * 1e6 + 0.5) / 1e6 AS score, CAST(r
     SELECT product_b, product_a, score FROM cosine))
 WHERE rank <= 4
 """
+ITEM_SIMILARITY_SQL = _q(_SIMILARITY_BODY)
+# Both edge models nested per source product, candidates in rank order.
+NEST_NEIGHBORS_SQL = _q(
+    """
+SELECT model, product_id,
+       list({'product_id': candidate_id, 'score': floor(score * 1e6 + 0.5) / 1e6, 'rank': rank} ORDER BY rank)
+         AS candidates
+FROM (SELECT 'frequently-bought-together' AS model, * FROM ("""
+    + _FBT_BODY
+    + """)
+      UNION ALL
+      SELECT 'item-similarity' AS model, * FROM ("""
+    + _SIMILARITY_BODY
+    + """))
+GROUP BY model, product_id
+"""
 )
 HISTORY_AND_TARGETS_SQL = _q(
     """
@@ -287,6 +301,7 @@ REFERENCE_SQL = {
     "item_norms": ITEM_NORMS_SQL,
     "cosine_pairs": COSINE_PAIRS_SQL,
     "item_similarity": ITEM_SIMILARITY_SQL,
+    "nest_neighbors": NEST_NEIGHBORS_SQL,
     "history_and_targets": HISTORY_AND_TARGETS_SQL,
     "evaluation_population": EVALUATION_POPULATION_SQL,
     "search_catalog": SEARCH_CATALOG_SQL,

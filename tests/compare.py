@@ -30,6 +30,8 @@ def _norm_value(v):
         return round(v, 9)
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").value if v.tzinfo else v.tz_localize("UTC").value
+    if isinstance(v, dict):
+        return tuple(_norm_value(x) for x in v.values())
     if hasattr(v, "tolist"):
         return tuple(_norm_value(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):

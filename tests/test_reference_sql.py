@@ -57,3 +57,16 @@ def test_matches_reference(spark, scale, name):
 
 def test_written_valid_layer_equals_lazy_classification(spark, sf0001):
     assert_same(jobs.validate_events(spark, sf0001), duck(sf0001, REFERENCE_SQL["validate_events"]))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_search_through_gram_join_matches_reference(spark, scale):
+    from cartrank.operators import serving
+    from cartrank.plans.shop import Shop
+
+    root = data_dir("sf0.01") if scale == "sf0.01" else os.path.join(os.path.dirname(data_dir("sf0.01")), "odd")
+    if not os.path.isdir(root):
+        pytest.skip("no odd tables")
+    shop = Shop(spark, root)
+    forced = serving.search_catalog(shop.catalog, shop.t.search_requests, broadcast_rows=0)
+    assert_same(forced, duck(root, REFERENCE_SQL["search_catalog"]))

@@ -79,13 +79,21 @@ def read_valid(spark: SparkSession, layers: Layers) -> DataFrame:
     return read_typed(spark, layers.path("valid", "events"), EVENTS)
 
 
-def curate(spark: SparkSession, layers: Layers, cutoff: str) -> dict[str, DataFrame]:
-    """Sequenced events, sessions and training interactions from the valid layer."""
+CURATED = ("events", "sessions", "interactions")
+
+
+def curate(spark: SparkSession, layers: Layers, cutoff: str, outputs: tuple[str, ...] = CURATED) -> dict[str, DataFrame]:
+    """Sequenced events, sessions and training interactions from the valid layer
+    (``outputs`` names the curated layers to write; all three by default)."""
     valid = read_valid(spark, layers)
-    _write(behavior.sequence_events(valid), layers.path("curated", "events"))
-    _write(behavior.session_summary(valid), layers.path("curated", "sessions"))
-    _write(behavior.interaction_strength(validation.training_events(valid, cutoff)), layers.path("curated", "interactions"))
-    return {n: spark.read.parquet(layers.path("curated", n)) for n in ("events", "sessions", "interactions")}
+    build = {
+        "events": lambda: behavior.sequence_events(valid),
+        "sessions": lambda: behavior.session_summary(valid),
+        "interactions": lambda: behavior.interaction_strength(validation.training_events(valid, cutoff)),
+    }
+    for name in outputs:
+        _write(build[name](), layers.path("curated", name))
+    return {n: spark.read.parquet(layers.path("curated", n)) for n in outputs}
 
 
 MODEL_NAMES = ("popularity", "category_popularity", "frequently_bought_together", "item_similarity")
@@ -161,19 +169,19 @@ def validate_events(spark: SparkSession, root: str) -> DataFrame:
 def sequence_events(spark: SparkSession, root: str) -> DataFrame:
     layers = _layers(spark, "curate")
     validate(spark, root, layers)
-    return curate(spark, layers, Shop(spark, root).cutoff)["events"]
+    return curate(spark, layers, Shop(spark, root).cutoff, ("events",))["events"]
 
 
 def session_summary(spark: SparkSession, root: str) -> DataFrame:
     layers = _layers(spark, "curate")
     validate(spark, root, layers)
-    return curate(spark, layers, Shop(spark, root).cutoff)["sessions"]
+    return curate(spark, layers, Shop(spark, root).cutoff, ("sessions",))["sessions"]
 
 
 def interaction_strength(spark: SparkSession, root: str) -> DataFrame:
     layers = _layers(spark, "curate")
     validate(spark, root, layers)
-    return curate(spark, layers, Shop(spark, root).cutoff)["interactions"]
+    return curate(spark, layers, Shop(spark, root).cutoff, ("interactions",))["interactions"]
 
 
 def train_models(spark: SparkSession, root: str) -> DataFrame:
@@ -182,7 +190,7 @@ def train_models(spark: SparkSession, root: str) -> DataFrame:
     layers = _layers(spark, "train")
     cutoff = Shop(spark, root).cutoff
     validate(spark, root, layers)
-    curate(spark, layers, cutoff)
+    curate(spark, layers, cutoff, ("interactions",))
     m = train(spark, root, layers, cutoff)
     return union_models(m["popularity"], m["category_popularity"], m["frequently_bought_together"], m["item_similarity"])
 
@@ -191,7 +199,7 @@ def evaluate_strategies(spark: SparkSession, root: str) -> DataFrame:
     layers = _layers(spark, "evaluate")
     cutoff = Shop(spark, root).cutoff
     validate(spark, root, layers)
-    curate(spark, layers, cutoff)
+    curate(spark, layers, cutoff, ("interactions",))
     train(spark, root, layers, cutoff)
     return evaluate(spark, root, layers, cutoff)
 

@@ -70,3 +70,15 @@ def test_search_through_gram_join_matches_reference(spark, scale):
     shop = Shop(spark, root)
     forced = serving.search_catalog(shop.catalog, shop.t.search_requests, broadcast_rows=0)
     assert_same(forced, duck(root, REFERENCE_SQL["search_catalog"]))
+
+
+@pytest.mark.parametrize(
+    "name,job",
+    [
+        ("sequence_events", jobs.sequence_events),
+        ("session_summary", jobs.session_summary),
+        ("interaction_strength", jobs.interaction_strength),
+    ],
+)
+def test_written_curated_layers_match_reference(spark, sf0001, name, job):
+    assert_same(job(spark, sf0001), duck(sf0001, REFERENCE_SQL[name]))

@@ -1,8 +1,9 @@
 """cartrank: shopping-behaviour analytics and explainable product recommendations on Spark.
 
-Every operator is a lazy function from DataFrames to DataFrames. Operators never
-collect data to the driver, never write and never create a session; the jobs in
-``cartrank.plans`` wire them to tables and write layers.
+Every operator is a function from DataFrames to DataFrames. Operators never write
+and never create a session; at most they read one bounded value on the driver (a
+row-count check before a broadcast, or the largest cart size that bounds a rank
+cut). The jobs in ``cartrank.plans`` wire them to tables and write layers.
 """
 
 __all__ = ["params"]

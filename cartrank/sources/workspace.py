@@ -23,7 +23,12 @@ def shared_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="cartrank-")
-        spark.conf.set(CHECKPOINT_KEY, root)
+        try:
+            spark.conf.set(CHECKPOINT_KEY, root)
+        except Exception:
+            # Some sessions refuse to change core settings at run time; the folder
+            # is still registered with the context below.
+            pass
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

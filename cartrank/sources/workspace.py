@@ -17,7 +17,7 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder."""
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
@@ -29,7 +29,8 @@ def shared_root(spark: SparkSession) -> str:
             # Some sessions refuse to change core settings at run time; the folder
             # is still registered with the context below.
             pass
-    spark.sparkContext.setCheckpointDir(root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -127,7 +127,7 @@ def nest_neighbors(edges: DataFrame, model: str) -> DataFrame:
 
 
 def approx_item_similarity(
-    interactions: DataFrame, k: int = NEIGHBOURS_PER_PRODUCT, per_customer: int = 50
+    interactions: DataFrame, k: int = NEIGHBOURS_PER_PRODUCT, per_customer: int = 100
 ) -> DataFrame:
     """Item-similarity neighbours for catalogues too large for every pair.
 

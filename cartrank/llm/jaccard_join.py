@@ -116,11 +116,11 @@ def _compare(similarity: float, words: int):
         ids, copies = frame.doc_id.to_numpy(), frame.copies.to_numpy()
         sizes, cut = np.array([len(s) for s in sets]), int((frame.side == 0).sum())
         linked = np.zeros((len(ids), len(ids)), bool)
-        if cut == len(ids) or cut == 0:
+        if frame.low.iloc[0] == frame.high.iloc[0]:
             common = overlaps(sets, [])
             linked = common >= similarity * (sizes[:, None] + sizes - common) - 1e-9
             np.fill_diagonal(linked, False)
-        else:
+        elif 0 < cut < len(ids):
             common = overlaps(sets[:cut], sets[cut:])
             linked[:cut, cut:] = common >= similarity * (sizes[:cut, None] + sizes[cut:] - common) - 1e-9
             linked |= linked.T

@@ -8,8 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Any Unicode white space, as a browser's String.prototype.trim removes it.
-_EDGE_WHITESPACE = r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$"
+# Characters with Unicode's White_Space property at either end.
+_EDGE_WHITESPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
 
 
 def col(c: str | Column) -> Column:

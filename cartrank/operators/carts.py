@@ -34,12 +34,13 @@ def clean_carts(raw_carts: DataFrame, products: DataFrame) -> DataFrame:
     for t in _NUMBER_TYPES:
         is_number = is_number | vtype.startswith(t)
     as_double = F.try_variant_get("value", "$", "double")
-    as_decimal = F.try_variant_get("value", "$", "decimal(38,10)")
+    # Decimals are judged by their digits: a cast to fewer places would round them.
+    digits = F.try_variant_get("value", "$", "string")
     whole = F.when(
         vtype.startswith("DOUBLE") | vtype.startswith("FLOAT"), as_double == F.floor(as_double)
-    ).otherwise(as_decimal == F.floor(as_decimal))
+    ).otherwise(digits.rlike(r"^\d+(\.0*)?$"))
     quantity = F.try_variant_get("value", "$", "bigint")
-    lines = entries.where(is_number & whole & (as_double > 0) & quantity.isNotNull()).select(
+    lines = entries.where(is_number & whole & (quantity > 0)).select(
         "context_id", "product_id", quantity.alias("quantity")
     )
     known = products.select("product_id")

@@ -1,23 +1,10 @@
-"""Join helpers that keep broadcasts bounded and spread hot keys over many tasks."""
+"""Join helper that spreads hot keys over many tasks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartrank.params import BROADCAST_ROW_LIMIT
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows. Reads at most max_rows + 1 rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only behind a row-count check; otherwise leave the join to the
-    planner (sort-merge with adaptive skew splitting)."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
 
 def salted_self_pairs(
     items: DataFrame,
@@ -25,7 +12,6 @@ def salted_self_pairs(
     item: str,
     value: str | None = None,
     rows_per_task: int = 2_000,
-    max_salt: int = 256,
     carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Ordered item pairs (a < b) that share a group, one row per pair and group.
@@ -41,7 +27,7 @@ def salted_self_pairs(
     """
     sizes = items.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     hot = sizes.where(F.col("_n") > rows_per_task).select(
-        group, F.least(F.lit(max_salt), F.ceil(F.col("_n") / F.lit(rows_per_task))).cast("int").alias("_buckets")
+        group, F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias("_buckets")
     )
     # The hot-group list has at most (rows / rows_per_task) entries; Spark broadcasts it
     # when its runtime size is under the broadcast threshold.

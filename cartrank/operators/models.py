@@ -127,15 +127,17 @@ def nest_neighbors(edges: DataFrame, model: str) -> DataFrame:
 
 
 def approx_item_similarity(
-    interactions: DataFrame, k: int = NEIGHBOURS_PER_PRODUCT, per_customer: int = 100
+    interactions: DataFrame, k: int = NEIGHBOURS_PER_PRODUCT, draws: float = 400.0, seed: int = 5
 ) -> DataFrame:
     """Item-similarity neighbours for catalogues too large for every pair.
 
-    Candidate pairs come only from each customer's ``per_customer`` strongest items,
-    so a customer adds at most per_customer^2 / 2 pairs however long their history.
-    Every candidate's score is then the exact cosine: the dot product is summed over
-    all shared customers by joining the pair to the interactions of its product with
-    fewer customers, so reported scores carry no error and only recall is traded.
+    Every interaction enters a draw that keeps it with probability
+    sqrt(draws) * strength / norm of its product, at most 1. A pair then becomes a
+    candidate about draws * cosine times over all customers, so similar pairs are all but
+    certain, while long histories and popular products add few pairs. Every candidate's
+    score is the exact cosine: the dot product is summed over all shared customers by
+    joining the pair to the interactions of its product with fewer customers, so reported
+    scores carry no error and only recall is traded. Ranked by the reported score.
     """
     positive = interactions.where(F.col("interaction_strength") > 0).select(
         "customer_id", "product_id", F.col("interaction_strength").alias("s")
@@ -143,9 +145,10 @@ def approx_item_similarity(
     stats = positive.groupBy("product_id").agg(
         F.sqrt(F.sum(F.col("s") * F.col("s"))).alias("norm"), F.count(F.lit(1)).alias("n")
     )
-    strongest = top_k_per_group(positive, ["customer_id"], "s", "product_id", per_customer, "_r")
+    chance = F.pmod(F.xxhash64("customer_id", "product_id", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
+    drawn = positive.join(stats, "product_id").where(chance < F.sqrt(F.lit(draws)) * F.col("s") / F.col("norm"))
     candidates = (
-        salted_self_pairs(strongest.select("customer_id", "product_id"), "customer_id", "product_id")
+        salted_self_pairs(drawn.select("customer_id", "product_id"), "customer_id", "product_id")
         .select("item_a", "item_b")
         .distinct()
     )
@@ -170,6 +173,6 @@ def approx_item_similarity(
     ).select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
-        (F.col("dot") / (F.col("norm_a") * F.col("norm_b"))).alias("score"),
+        round6(F.col("dot") / (F.col("norm_a") * F.col("norm_b"))).alias("score"),
     ).where(F.col("score") > 0)
     return item_similarity(scores, k)

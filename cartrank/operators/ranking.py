@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartrank.functions.exprs import near_equal
+from cartrank.sources.workspace import shared_root
 
 
 def top_k_per_group(
@@ -21,14 +22,6 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= k)
 
 
-def minmax_normalize(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
-    """(v - min) / (max - min) within each group; every value is 1.0 when the group's
-    min and max agree within relative 1e-9 (a single value included)."""
-    w = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    lo, hi = F.min(value).over(w), F.max(value).over(w)
-    return df.withColumn(out, normalized(F.col(value), lo, hi))
-
-
 def normalized(v: Column, lo: Column, hi: Column) -> Column:
     return F.when(near_equal(lo, hi), F.lit(1.0)).otherwise((v - lo) / (hi - lo))
 
@@ -75,12 +68,14 @@ def row_numbers(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[C
     in one task.
 
     Rows are range-partitioned on (group, order), so a large group spans several
-    partitions. Each task numbers its own rows; a small table of per-partition
+    partitions, and written with their partition's number: both reads below then see
+    the same split. Each task numbers its own rows; a small table of per-partition
     counts (one row per group and partition) gives each partition's offset. The
     order must end in a unique key so the numbering is deterministic.
     """
+    shared_root(df.sparkSession)
     keys = [F.col(c) for c in group_cols] + list(order_cols)
-    spread = df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id())
+    spread = df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = spread.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", *group_cols).orderBy(*order_cols))
     )

@@ -23,20 +23,14 @@ def cart_lines(contexts: DataFrame) -> DataFrame:
     return contexts.select("context_id", F.explode("cart").alias("product_id")).distinct()
 
 
-def offer_list(contexts: DataFrame, ranked: DataFrame, list_size: int = POPULARITY_LIST_SIZE) -> DataFrame:
+def offer_list(contexts: DataFrame, ranked: DataFrame) -> DataFrame:
     """Offer one fixed, short ranked list to every context.
 
-    ``ranked`` holds at most ``list_size`` rows by construction (a top-k list). Each
-    context gets ``list_size`` numbered slots, joined to the list on the slot
-    number, so the plan is a broadcast equi-join that grows with the contexts only.
+    The list is a top-k list, so it fits into one array, which every context explodes:
+    no join, and nothing of a longer list is lost.
     """
-    numbered = ranked.select(
-        "product_id",
-        "score",
-        F.row_number().over(Window.orderBy(F.col("score").desc(), F.col("product_id"))).alias("_slot"),
-    ).where(F.col("_slot") <= list_size)
-    slots = contexts.select("context_id", F.explode(F.sequence(F.lit(1), F.lit(list_size))).alias("_slot"))
-    return slots.join(F.broadcast(numbered), "_slot").drop("_slot")
+    offers = ranked.agg(F.collect_list(F.struct("product_id", "score"))).scalar()
+    return contexts.select("context_id", F.explode(offers).alias("_offer")).select("context_id", "_offer.*")
 
 
 def neighbour_candidates(contexts: DataFrame, edges: DataFrame) -> DataFrame:

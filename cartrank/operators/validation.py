@@ -108,8 +108,3 @@ def training_events(valid: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     """
     cutoff_day = F.lit(utc_day(cutoff))
     return valid.where((F.col("event_date") <= cutoff_day) & (F.col("event_timestamp") < utc_instant(cutoff)))
-
-
-def holdout_events(valid: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
-    cutoff_day = F.lit(utc_day(cutoff))
-    return valid.where((F.col("event_date") >= cutoff_day) & (F.col("event_timestamp") >= utc_instant(cutoff)))

@@ -52,9 +52,8 @@ HYBRID_SIGNALS = ("popularity", "category", "basket", "similarity", "novelty")
 # Artifact size budgets in bytes.
 FILE_BUDGET = 1_000_000
 TOTAL_BUDGET = 3_000_000
+# What a whole run may publish for each product of a larger catalogue.
+BUDGET_PER_PRODUCT = 75_000
 SCHEMA_VERSION = "1.0"
 DEFAULT_SEED = 42
 
-# Largest table that may be broadcast to every executor, in rows. Every broadcast
-# in the library is behind a count against this bound or a bound by construction.
-BROADCAST_ROW_LIMIT = 200_000

@@ -12,7 +12,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartrank.operators import behavior, evaluation, models, validation
+from cartrank.operators import behavior, catalog, evaluation, models, validation
+from cartrank.params import BUDGET_PER_PRODUCT, FILE_BUDGET, TOTAL_BUDGET
 from cartrank.plans.shop import Shop, compare_hybrid_configs
 from cartrank.sources import artifacts
 from cartrank.sources.tables import EVENTS, SHOPPERS, read_table, read_typed
@@ -42,11 +43,11 @@ def _write(df: DataFrame, path: str, partition_by: str | None = None) -> None:
 
 
 def land(spark: SparkSession, root: str, layers: Layers) -> DataFrame:
-    """Raw layer: events partitioned by event_date (rows of a day written together),
-    shoppers ordered by customer_id. Returns one row count per landed table."""
+    """Raw layer: events partitioned by event_date (a day in few files, a large day
+    split over several tasks), shoppers ordered by customer_id. Returns one row count per landed table."""
     events = read_table(spark, root, "shop_events")
     shoppers = read_table(spark, root, "shoppers")
-    _write(events.repartition("event_date"), layers.path("raw", "shop_events"), "event_date")
+    _write(events.hint("rebalance", "event_date"), layers.path("raw", "shop_events"), "event_date")
     _write(shoppers.orderBy("customer_id"), layers.path("raw", "shoppers"))
     landed_events = read_typed(spark, layers.path("raw", "shop_events"), EVENTS)
     landed_shoppers = read_typed(spark, layers.path("raw", "shoppers"), SHOPPERS)
@@ -67,7 +68,7 @@ def validate(spark: SparkSession, root: str, layers: Layers, raw_from_layer: boo
         written = spark.read.parquet(layers.path("staging", "classified"))
     else:
         written = shop.classified
-    _write(validation.valid_events(written).repartition("event_date"), layers.path("valid", "events"), "event_date")
+    _write(validation.valid_events(written).hint("rebalance", "event_date"), layers.path("valid", "events"), "event_date")
     _write(validation.quarantined_events(written), layers.path("valid", "quarantine"))
     valid = read_typed(spark, layers.path("valid", "events"), EVENTS)
     quarantine = spark.read.parquet(layers.path("valid", "quarantine"))
@@ -105,11 +106,7 @@ def train(spark: SparkSession, root: str, layers: Layers, cutoff: str) -> dict[s
     shop = Shop(spark, root, cutoff, workspace=layers.path("work"))
     valid = read_valid(spark, layers)
     training = validation.training_events(valid, cutoff)
-    interactions_path = layers.path("curated", "interactions")
-    try:
-        inter = spark.read.parquet(interactions_path)
-    except Exception:
-        inter = behavior.interaction_strength(training)
+    inter = spark.read.parquet(layers.path("curated", "interactions"))
     scores = models.popularity_scores(training)
     global_list = models.global_popularity(scores)
     _write(global_list, layers.path("models", "popularity"))
@@ -156,6 +153,11 @@ def _layers(spark: SparkSession, name: str) -> Layers:
     return Layers(new_run_folder(spark, name))
 
 
+def total_budget(spark: SparkSession, root: str) -> int:
+    """Bytes that all artifacts may take: they grow with the catalogue."""
+    return max(TOTAL_BUDGET, BUDGET_PER_PRODUCT * catalog.product_dimension(read_table(spark, root, "product_feed")).count())
+
+
 def land_raw_layer(spark: SparkSession, root: str) -> DataFrame:
     return land(spark, root, _layers(spark, "land"))
 
@@ -212,16 +214,22 @@ def _run_all(spark: SparkSession, root: str, layers: Layers, cutoff: str) -> Non
     evaluate(spark, root, layers, cutoff)
 
 
-def run_recommendation_job(spark: SparkSession, root: str, layers: Layers | None = None) -> DataFrame:
+def run_recommendation_job(
+    spark: SparkSession, root: str, layers: Layers | None = None,
+    file_budget: int = FILE_BUDGET, all_files_budget: int | None = None,
+) -> DataFrame:
     """Land, validate, sessionize, train, evaluate, publish and verify; returns the
-    quality report written by the run. Raises if verification finds a violation."""
+    quality report written by the run. Raises if verification finds a violation.
+
+    ``layers`` names the run's folder. A run that was stopped is started again with the
+    same folder and replaces its layers; without one, every call gets a new folder."""
     layers = layers or _layers(spark, "job")
     cutoff = Shop(spark, root).cutoff
     _run_all(spark, root, layers, cutoff)
     report = quality_report_from_layers(spark, layers)
     _write(report, layers.path("evaluation", "quality_report"))
-    published = artifacts.publish_all(spark, root, layers)
-    violations = artifacts.verify(spark, published)
+    published = artifacts.publish_all(spark, root, layers, file_budget=file_budget)
+    violations = artifacts.verify(spark, published, file_budget, all_files_budget or total_budget(spark, root))
     if violations.limit(1).count() > 0:
         raise RuntimeError("published artifacts failed verification")
     return spark.read.parquet(layers.path("evaluation", "quality_report"))

@@ -153,12 +153,6 @@ def nest_neighbors(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def trained_models(spark: SparkSession, root: str) -> DataFrame:
-    shop = Shop(spark, root)
-    return serving.union_models(shop.global_list, shop.category_list, shop.fbt, shop.similarity)
-
-
-# ---- evaluation
 def history_and_targets(spark: SparkSession, root: str) -> DataFrame:
     return Shop(spark, root).history_targets
 

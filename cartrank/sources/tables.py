@@ -122,7 +122,11 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet under a declared schema; nothing is inferred."""
+    """Read Parquet under a declared schema. A declared column that the files lack is an
+    error: read as given, it would come back as nulls."""
+    missing = set(schema.names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
     return spark.read.schema(schema).parquet(path)
 
 

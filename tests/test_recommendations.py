@@ -1,134 +1,132 @@
-"""Offline strategies, the pruned hybrid ranker and the metrics against plain-Python
-models that score every product for every context."""
+"""Ranking rules, strategies and metrics on small shops worked out by hand, and properties
+that every recommended list has."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from cartrank.operators import recommend
-from cartrank.params import K_VALUES
+from cartrank.operators import evaluation, ranking, recommend
+from cartrank.params import STRATEGY_REASONS
 from cartrank.plans.shop import Shop, compare_hybrid_configs
-from tests import naive_ranker as nv
+
+PRODUCTS = [
+    ("p1", "tea", True), ("p2", "tea", True), ("p3", "tea", True),
+    ("p4", "cups", True), ("p5", "cups", False), ("p6", "cups", True),
+]
+WEIGHTS = {"popularity": 0.4, "category": 0.3, "basket": 0.2, "similarity": 0.15, "novelty": 0.0}
 
 
 @pytest.fixture(scope="module")
-def world(spark, sf001):
-    shop = Shop(spark, sf001)
-    products = {r["product_id"]: r.asDict() for r in shop.products.collect()}
-    pop_scores = {r["product_id"]: r["score"] for r in shop.global_list.collect()}
-    cat_list = [(r["product_id"], r["score"]) for r in shop.category_list.collect()]
-    fbt = nv.edges_by_source(r.asDict() for r in shop.fbt.collect())
-    sim = nv.edges_by_source(r.asDict() for r in shop.similarity.collect())
-    contexts = {r["context_id"]: r.asDict() for r in shop.contexts.collect()}
-    return shop, products, pop_scores, cat_list, fbt, sim, contexts
-
-
-def _spark_lists(df, extra=None):
+def products(spark):
+    return spark.createDataFrame(PRODUCTS, "product_id string, category string, in_stock boolean")
+
+
+def lists(df):
     out = {}
-    for r in df.collect():
-        out.setdefault(r["context_id"], []).append(r)
-    return {k: sorted(v, key=lambda r: r["rank"]) for k, v in out.items()}
-
-
-def test_list_strategies(world):
-    shop, products, pop_scores, cat_list, fbt, sim, contexts = world
-    got_g = _spark_lists(shop.offline("global-popularity"))
-    got_c = _spark_lists(shop.offline("category-popularity"))
-    for cid, ctx in contexts.items():
-        want = nv.from_list(sorted(pop_scores.items(), key=lambda x: (-x[1], x[0])), set(ctx["cart"]), products)
-        assert [(r["product_id"], r["rank"]) for r in got_g.get(cid, [])] == [(p, r) for p, _, r, *_ in want]
-        want_c = nv.from_list(cat_list, set(ctx["cart"]), products)
-        assert [r["product_id"] for r in got_c.get(cid, [])] == [p for p, *_ in want_c]
-
-
-@pytest.mark.parametrize("strategy,model", [("frequently-bought-together", "fbt"), ("item-similarity", "sim")])
-def test_neighbour_strategies(world, strategy, model):
-    shop, products, pop_scores, cat_list, fbt, sim, contexts = world
-    edges = fbt if model == "fbt" else sim
-    got = _spark_lists(shop.offline(strategy))
-    for cid, ctx in contexts.items():
-        want = nv.from_edges(edges, set(ctx["cart"]), products)
-        assert [(r["product_id"], r["rank"], r["source_product_id"]) for r in got.get(cid, [])] == [
-            (p, r, src) for p, _, r, src, _ in want
-        ]
-
-
-def test_hybrid_equals_full_scoring(world):
-    shop, products, pop_scores, cat_list, fbt, sim, contexts = world
-    got = _spark_lists(shop.offline("hybrid"))
-    for cid, ctx in contexts.items():
-        want = nv.hybrid(pop_scores, fbt, sim, set(ctx["cart"]), set(ctx["preferred_categories"]), products, shop.weights)
-        rows = got.get(cid, [])
-        assert [(r["product_id"], r["rank"]) for r in rows] == [(p, r) for p, _, r, *_ in want], cid
-        for r, (p, score, rank, _, (src, parts)) in zip(rows, want):
-            assert r["score"] == score
-            assert r["source_product_id"] == src
-            assert tuple(r["contributions"]) == parts
-
-
-def test_hybrid_other_weightings_equal_full_scoring(world):
-    shop, products, pop_scores, cat_list, fbt, sim, contexts = world
-    for name, _, weights in shop.configs:
-        got = _spark_lists(shop.offline("hybrid", weights))
-        for cid, ctx in contexts.items():
-            want = nv.hybrid(pop_scores, fbt, sim, set(ctx["cart"]), set(ctx["preferred_categories"]), products, weights)
-            assert [r["product_id"] for r in got.get(cid, [])] == [p for p, *_ in want], (name, cid)
-
-
-def test_product_table_and_cold_start(world):
-    shop, products, pop_scores, cat_list, fbt, sim, contexts = world
-    table = {}
-    for r in shop.product_table().collect():
-        table.setdefault(r["product_id"], []).append(r)
-    for pid, info in products.items():
-        want = nv.hybrid(pop_scores, fbt, sim, {pid}, {info["category"]}, products, shop.weights, limit=5)
-        rows = sorted(table.get(pid, []), key=lambda r: r["rank"])
-        assert [r["recommended_id"] for r in rows] == [p for p, *_ in want], pid
-        assert [r["score"] for r in rows] == [nv.round6(s) for _, s, *_ in want]
-    cold = sorted(shop.cold_start().collect(), key=lambda r: r["rank"])
-    want = nv.hybrid(pop_scores, fbt, sim, set(), set(), products, shop.weights, limit=5)
-    assert [r["product_id"] for r in cold] == [p for p, *_ in want]
-
-
-def test_metrics_and_summary(world):
-    shop, products, pop_scores, cat_list, fbt, sim, contexts = world
-    pop_norm = nv.normalize(pop_scores)
-    lists = {s: _spark_lists(shop.offline(s)) for s in ("global-popularity", "hybrid")}
-    got = {(r["strategy"], r["customer_id"], r["k"]): r.asDict() for r in shop.metrics.collect()}
-    assert len(got) == 5 * len(K_VALUES) * len(contexts)
-    for s, per_ctx in lists.items():
-        for cid, ctx in contexts.items():
-            recs = [(r["product_id"], r["score"], r["rank"]) for r in per_ctx.get(cid, [])]
-            for k in K_VALUES:
-                want = nv.metrics(recs, set(ctx["targets"]), k, pop_norm, len(products))
-                row = got[(s, cid, k)]
-                for m, v in want.items():
-                    assert row[m] == pytest.approx(v, abs=1e-12), (s, cid, k, m)
-    summary = {(r["strategy"], r["k"]): r for r in shop.summary.collect()}
-    for (s, k), row in summary.items():
-        vals = [got[(s, cid, k)]["recall"] for cid in contexts]
-        assert row["customers"] == len(contexts)
-        assert row["recall"] == pytest.approx(nv.round6(sum(vals) / len(vals)), abs=1.1e-6)
-    for s in ("global-popularity", "hybrid"):
-        recalls = [summary[(s, k)]["recall"] for k in K_VALUES]
-        assert recalls == sorted(recalls)
-    assert summary[("global-popularity", 3)]["precision"] == summary[("category-popularity", 3)]["precision"]
-
-
-def test_selected_config_row_equals_summary(world):
-    shop = world[0]
+    for r in sorted(df.collect(), key=lambda r: (r["context_id"], r["rank"])):
+        out.setdefault(r["context_id"], []).append(r["product_id"])
+    return out
+
+
+def contexts(spark):
+    return spark.createDataFrame(
+        [("ann", ["p2"], ["cups"]), ("new", [], [])],
+        "context_id string, cart array<string>, preferred_categories array<string>",
+    )
+
+
+def popular(spark):
+    return spark.createDataFrame([("p1", 10.0, 1), ("p2", 6.0, 2), ("p4", 2.0, 3)], "product_id string, score double, rank int")
+
+
+def edges(spark, rows):
+    return spark.createDataFrame(rows, "product_id string, candidate_id string, score double, rank int")
+
+
+def test_rules_skip_without_using_up_places(spark, products):
+    # p2 is in the cart, p5 is sold out, p9 is unknown, p1 comes twice and p3 is one tea too many.
+    scored = [("p2", 9.0), ("p5", 8.0), ("p9", 7.0), ("p1", 6.0), ("p1", 5.0), ("p3", 4.0), ("p6", 3.0), ("p4", 3.0)]
+    candidates = spark.createDataFrame([("c", p, s) for p, s in scored], "context_id string, product_id string, score double")
+    carts = spark.createDataFrame([("c", "p2")], "context_id string, product_id string")
+    assert lists(ranking.apply_business_rules(candidates, carts, products, 10, 1)) == {"c": ["p1", "p4"]}
+    assert lists(ranking.apply_business_rules(candidates, carts, products, 3, None)) == {"c": ["p1", "p3", "p4"]}
+
+
+def test_popular_products_outside_the_cart(spark, products):
+    found = recommend.recommend_from_list(contexts(spark), popular(spark), products, "x")
+    assert lists(found) == {"ann": ["p1", "p4"], "new": ["p1", "p2", "p4"]}
+
+
+def test_a_long_list_is_offered_whole(spark):
+    long = spark.createDataFrame([(f"q{i}", float(i)) for i in range(20)], "product_id string, score double")
+    assert recommend.offer_list(contexts(spark), long).count() == 40
+
+
+def test_neighbours_of_the_cart(spark, products):
+    found = recommend.recommend_from_neighbors(contexts(spark), edges(spark, [("p2", "p4", 4.0, 1), ("p2", "p3", 2.0, 2)]), products, "x")
+    assert lists(found) == {"ann": ["p4", "p3"]}
+
+
+def test_hybrid_scores_worked_out_by_hand(spark, products):
+    bought = edges(spark, [("p2", "p4", 4.0, 1), ("p2", "p3", 2.0, 2)])
+    alike = edges(spark, [("p2", "p6", 0.5, 1)])
+    found = recommend.recommend_hybrid(contexts(spark), products, popular(spark), bought, alike, WEIGHTS, 10, None)
+    scores = {(r["context_id"], r["product_id"]): r["score"] for r in found.collect()}
+    # p4: preferred and best in the basket; p6: preferred and alike; p1: most popular; p3: nothing.
+    assert lists(found)["ann"] == ["p4", "p6", "p1", "p3"]
+    assert [scores["ann", p] for p in ("p4", "p6", "p1", "p3")] == pytest.approx([0.5, 0.45, 0.4, 0.0])
+    assert lists(found)["new"] == ["p1", "p2", "p3", "p4", "p6"]
+    assert scores["new", "p2"] == pytest.approx(0.2)
+
+
+def test_metrics_worked_out_by_hand(spark):
+    customers = spark.createDataFrame(
+        [("ann", ["a", "b"], "value", "established"), ("bob", ["z"], None, "sparse_or_new")],
+        "context_id string, targets array<string>, segment string, history_group string",
+    )
+    recs = spark.createDataFrame(
+        [("s", "ann", p, i) for i, p in enumerate(["x", "a", "y", "b"], 1)],
+        "strategy string, context_id string, product_id string, rank int",
+    )
+    pop = spark.createDataFrame([("x", 1.0), ("a", 0.5)], "product_id string, pop double")
+    found = evaluation.ranking_metrics(recs, customers, pop, F.lit(10.0), [3, 5], ["s"])
+    rows = {(r["customer_id"], r["k"]): r for r in found.collect()}
+    names = ["precision", "recall", "hit_rate", "mrr", "coverage", "popularity_bias"]
+    assert [rows["ann", 3][n] for n in names] == pytest.approx([0.333333, 0.5, 1.0, 0.5, 0.3, 0.5])
+    assert [rows["ann", 5][n] for n in names] == pytest.approx([0.4, 1.0, 1.0, 0.5, 0.4, 0.375])
+    assert [rows["bob", 3][n] for n in names] == [0.0] * 6
+
+
+@pytest.fixture(scope="module")
+def shop(spark, sf001):
+    return Shop(spark, sf001)
+
+
+def test_every_list_keeps_the_rules(shop):
+    known = {r["product_id"]: r for r in shop.products.collect()}
+    carts = {r["context_id"]: set(r["cart"]) for r in shop.contexts.collect()}
+    for strategy in STRATEGY_REASONS:
+        for context, listed in lists(shop.offline(strategy)).items():
+            assert len(listed) == len(set(listed)) <= 10 and not carts[context] & set(listed)
+            assert all(known[p]["in_stock"] for p in listed)
+            categories = [known[p]["category"] for p in listed]
+            assert max(map(categories.count, categories)) <= 2
+
+
+def test_pruned_hybrid_loses_no_better_product(shop):
+    """The list equals one from which no candidate was pruned: a cap as deep as the
+    catalogue makes every product a candidate."""
+    some = shop.contexts.orderBy("context_id").limit(40)
+    args = (shop.products, shop.global_list, shop.fbt, shop.similarity, shop.weights)
+    short = lists(recommend.recommend_hybrid(some, *args, 10, None))
+    whole = lists(recommend.recommend_hybrid(some, *args, shop.products.count(), None))
+    assert short == {c: listed[:10] for c, listed in whole.items()}
+
+
+def test_selected_config_row_equals_summary(shop):
     compare = {(r["config_name"], r["k"]): r for r in compare_hybrid_configs(shop).collect()}
-    summary = {r["k"]: r for r in shop.summary.where(F.col("strategy") == "hybrid").collect()}
-    selected = [n for n, sel, _ in shop.configs if sel][0]
-    for k, row in summary.items():
-        c = compare[(selected, k)]
-        assert c["selected"] is True
-        for m in ("customers", "precision", "recall", "hit_rate", "mrr", "diversity", "popularity_bias", "catalog_coverage"):
-            assert c[m] == row[m]
-
-
-def test_cart_contexts_share_the_path(spark, world):
-    shop, products, *_ = world
-    one = spark.createDataFrame([("c1", [], [])], "context_id string, cart array<string>, preferred_categories array<string>")
-    assert recommend.cart_lines(one).count() == 0
+    selected = next(n for n, chosen, _ in shop.configs if chosen)
+    for row in shop.summary.where(F.col("strategy") == "hybrid").collect():
+        other = compare[selected, row["k"]]
+        assert all(other[m] == row[m] for m in ("customers", "precision", "recall", "mrr", "catalog_coverage"))

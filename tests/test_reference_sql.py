@@ -60,7 +60,7 @@ def test_written_valid_layer_equals_lazy_classification(spark, sf0001):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_search_through_gram_join_matches_reference(spark, scale):
+def test_search_matches_reference(spark, scale):
     from cartrank.operators import serving
     from cartrank.plans.shop import Shop
 
@@ -68,7 +68,7 @@ def test_search_through_gram_join_matches_reference(spark, scale):
     if not os.path.isdir(root):
         pytest.skip("no odd tables")
     shop = Shop(spark, root)
-    forced = serving.search_catalog(shop.catalog, shop.t.search_requests, broadcast_rows=0)
+    forced = serving.search_catalog(shop.catalog, shop.t.search_requests)
     assert_same(forced, duck(root, REFERENCE_SQL["search_catalog"]))
 
 

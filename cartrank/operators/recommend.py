@@ -190,9 +190,11 @@ def hybrid_candidates(
     sizes = contexts.select("context_id").join(m, "context_id", "left").select(
         "context_id", F.coalesce(F.col("_m"), F.lit(0)).alias("_m")
     )
+    # ``lead`` has at most ``depth`` rows per category: every context takes its share of one array.
+    leaders = lead.agg(F.array_sort(F.collect_list(F.struct("slot", "product_id")))).scalar()
     route_lead = sizes.select(
-        "context_id", F.explode(F.sequence(F.lit(1), F.lit(k) + F.col("_m"))).alias("slot")
-    ).join(lead, "slot").select("context_id", "product_id")
+        "context_id", F.explode(F.slice(leaders, F.lit(1), (F.lit(k) + F.col("_m")).cast("int"))).alias("_lead")
+    ).select("context_id", "_lead.product_id")
 
     route_cart = in_cat.select(
         "context_id", "category", F.explode(F.sequence(F.lit(1), F.lit(depth) + F.col("_n"))).alias("_r")

@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartrank.operators import behavior, catalog, evaluation, models, validation
+from cartrank.operators import behavior, catalog, evaluation, insights, models, validation
 from cartrank.params import BUDGET_PER_PRODUCT, FILE_BUDGET, TOTAL_BUDGET
 from cartrank.plans.shop import Shop, compare_hybrid_configs
 from cartrank.sources import artifacts
@@ -162,6 +162,21 @@ def land_raw_layer(spark: SparkSession, root: str) -> DataFrame:
     return land(spark, root, _layers(spark, "land"))
 
 
+def conform_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The storefront catalogue, also exported as JSON with money as text."""
+    layers = _layers(spark, "catalog")
+    products = Shop(spark, root, workspace=layers.path("work")).catalog
+    artifacts.write_artifact(artifacts.catalog_export(products), layers.path("export"), "catalog", ["id"])
+    return products
+
+
+def session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """The conversion funnel over the written valid layer."""
+    layers = _layers(spark, "funnel")
+    valid, _ = validate(spark, root, layers)
+    return insights.session_funnel(valid)
+
+
 def validate_events(spark: SparkSession, root: str) -> DataFrame:
     """All classified rows, read back from the valid and quarantine layers."""
     valid, quarantine = validate(spark, root, _layers(spark, "validate"))
@@ -273,7 +288,7 @@ def load_artifacts(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [
-    "land_raw_layer", "validate_events", "sequence_events", "session_summary", "interaction_strength",
+    "conform_catalog", "land_raw_layer", "session_funnel", "validate_events", "sequence_events", "session_summary", "interaction_strength",
     "train_models", "evaluate_strategies", "run_recommendation_job", "publish_artifacts",
     "artifact_manifest", "verify_artifacts", "load_artifacts",
 ]

@@ -245,6 +245,51 @@ SELECT count(*) AS eligible_customers, count(*) FILTER (WHERE NOT has_history) A
   FROM valid GROUP BY customer_id) WHERE has_target
 """
 )
+SESSION_FUNNEL_SQL = _q(
+    """
+SELECT event_date, channel, device_type,
+  count(DISTINCT (session_id, customer_id)) FILTER (WHERE event_type = 'product_view') AS view_sessions,
+  count(DISTINCT (session_id, customer_id)) FILTER (WHERE event_type = 'add_to_cart') AS cart_sessions,
+  count(DISTINCT (session_id, customer_id)) FILTER (WHERE event_type = 'checkout_started') AS checkout_sessions,
+  count(DISTINCT (session_id, customer_id)) FILTER (WHERE event_type = 'purchase') AS purchase_sessions
+FROM valid GROUP BY event_date, channel, device_type
+"""
+)
+ABANDONED_CARTS_SQL = _q(
+    """
+SELECT session_id, customer_id, max(event_timestamp) AS session_end,
+  coalesce(list_sort(list(product_id) FILTER (WHERE event_type = 'add_to_cart' AND from_end = 1)), []) AS products
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY session_id, customer_id, product_id, event_type IN ('add_to_cart', 'remove_from_cart')
+    ORDER BY event_timestamp DESC, event_id DESC) AS from_end
+  FROM valid)
+GROUP BY session_id, customer_id
+HAVING bool_or(event_type = 'add_to_cart') AND NOT bool_or(event_type = 'purchase')
+"""
+)
+REPEAT_PURCHASE_RATE_SQL = _q(
+    """
+SELECT coalesce(s.segment, 'unknown') AS segment, count(*) AS buyers,
+  count(*) FILTER (WHERE b.repeats) AS repeat_buyers, count(*) FILTER (WHERE b.repeats) / count(*) AS repeat_rate
+FROM (
+  SELECT e.customer_id, bool_or(EXISTS (
+    SELECT 1 FROM valid l WHERE l.event_type = 'purchase' AND l.customer_id = e.customer_id
+      AND l.product_id = e.product_id AND l.event_timestamp >= TIMESTAMPTZ '2026-07-06 00:00:00+00')) AS repeats
+  FROM training e WHERE e.event_type = 'purchase' GROUP BY e.customer_id) b
+JOIN shoppers s ON s.customer_id = b.customer_id
+GROUP BY 1
+"""
+)
+INFERRED_PREFERENCES_SQL = _q(
+    """
+SELECT s.customer_id, coalesce(t.best, []) AS preferred_categories FROM shoppers s LEFT JOIN (
+  SELECT customer_id, list(category ORDER BY total DESC, category)[1:2] AS best FROM (
+    SELECT i.customer_id, p.category, sum(i.interaction_strength) AS total
+    FROM interactions i JOIN products p ON p.product_id = i.product_id GROUP BY 1, 2)
+  WHERE total > 0 GROUP BY customer_id) t ON t.customer_id = s.customer_id
+"""
+)
 
 SEARCH_CATALOG_SQL = """
 WITH cat AS (
@@ -304,5 +349,9 @@ REFERENCE_SQL = {
     "nest_neighbors": NEST_NEIGHBORS_SQL,
     "history_and_targets": HISTORY_AND_TARGETS_SQL,
     "evaluation_population": EVALUATION_POPULATION_SQL,
+    "session_funnel": SESSION_FUNNEL_SQL,
+    "abandoned_carts": ABANDONED_CARTS_SQL,
+    "repeat_purchase_rate": REPEAT_PURCHASE_RATE_SQL,
+    "inferred_preferences": INFERRED_PREFERENCES_SQL,
     "search_catalog": SEARCH_CATALOG_SQL,
 }

@@ -1,6 +1,6 @@
 """Result tables of the shop, each a function of (spark, folder of raw tables).
 
-These functions only build lazy DataFrames; the caller decides when to run them.
+The returned DataFrame is lazy; tables that several steps read are written on the way.
 Jobs that write layers live in ``cartrank.plans.jobs``.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartrank.operators import behavior, carts, catalog, evaluation, models, serving, validation
+from cartrank.operators import behavior, carts, catalog, evaluation, insights, models, serving, validation
 from cartrank.plans import shop as shop_plan
 from cartrank.plans.shop import Shop
 from cartrank.sources.tables import EVENT_COLUMNS
@@ -104,6 +104,21 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     return behavior.quality_report(shop.t.shoppers, shop.t.shop_events, shop.classified, shop.sessions, shop.interactions)
 
 
+# ---- what shoppers did
+def abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
+    return insights.abandoned_carts(Shop(spark, root).valid)
+
+
+def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return insights.repeat_purchase_rate(shop.valid, shop.t.shoppers, shop.cutoff)
+
+
+def inferred_preferences(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return insights.inferred_preferences(shop.interactions, shop.products, shop.t.shoppers)
+
+
 # ---- models
 def popularity_scores(spark: SparkSession, root: str) -> DataFrame:
     return Shop(spark, root).popularity

@@ -191,9 +191,10 @@ class Shop:
     def summary(self) -> DataFrame:
         return evaluation.evaluation_summary(self.metrics, self.coverage)
 
-    def product_table(self, weights: dict[str, float] | None = None) -> DataFrame:
-        """Hybrid top five for every product as a one-item cart."""
-        ctx = recommend.product_contexts(self.products)
+    def product_table(self, weights: dict[str, float] | None = None, only: DataFrame | None = None) -> DataFrame:
+        """Hybrid top five for every product as a one-item cart, or for the products in ``only``."""
+        wanted = self.products if only is None else self.products.join(only, "product_id", "left_semi")
+        ctx = recommend.product_contexts(wanted)
         recs = recommend.recommend_hybrid(
             ctx, self.products, self.global_list, self.fbt, self.similarity, weights or self.weights,
             PRODUCT_LIST_SIZE, CATEGORY_CAP,
@@ -239,7 +240,7 @@ def serve(shop: Shop) -> DataFrame:
     baseline = carts.popularity_baseline(contexts, shop.cart_lines, shop.catalog)
     return serving.serve_for_carts(
         contexts, shop.cart_lines, shop.products, shop.global_list, shop.category_list,
-        shop.fbt, shop.similarity, shop.product_table(), baseline,
+        shop.fbt, shop.similarity, shop.product_table(only=shop.cart_lines), baseline,
     )
 
 

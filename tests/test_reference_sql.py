@@ -38,6 +38,10 @@ QUERIES = {
     "nest_neighbors": results.nest_neighbors,
     "history_and_targets": results.history_and_targets,
     "evaluation_population": results.evaluation_population,
+    "session_funnel": jobs.session_funnel,
+    "abandoned_carts": results.abandoned_carts,
+    "repeat_purchase_rate": results.repeat_purchase_rate,
+    "inferred_preferences": results.inferred_preferences,
     "search_catalog": results.search_catalog,
 }
 

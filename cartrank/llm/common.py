@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from cartrank.sources.workspace import new_run_folder
 
+#: Parts that each label's rows are cut in before a sample is chosen.
+SAMPLE_PARTS = 32
+
 
 def share_package(spark: SparkSession) -> None:
     """Python workers started from here on also look for this package where the caller found it,
@@ -55,15 +58,19 @@ def labelled_sample(
     """At most ``per_label`` labelled training documents of each label value, as (key, text, label).
 
     Rows are chosen on the narrow label table by a hash of the key, so the choice is the same
-    in every run, and only the chosen documents' texts leave the scan.
+    in every run, and only the chosen documents' texts leave the scan. Each label is cut to size in
+    many parts first, so the task that makes the last choice never holds more than those parts keep.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
+    order = [F.xxhash64(key), F.col(key)]
+    part = F.pmod(F.xxhash64(key, F.lit("part")), F.lit(SAMPLE_PARTS))
     chosen = (
         labels.where(training & F.col(label).isNotNull())
-        .select(key, label)
-        .withColumn("_n", F.row_number().over(order))
+        .select(key, label, part.alias("_part"))
+        .withColumn("_n", F.row_number().over(Window.partitionBy(label, "_part").orderBy(*order)))
+        .where(F.col("_n") <= per_label)
+        .withColumn("_n", F.row_number().over(Window.partitionBy(label).orderBy(*order)))
         .where(F.col("_n") <= per_label)
-        .drop("_n")
+        .drop("_n", "_part")
     )
     return docs.select(key, "text").join(F.broadcast(chosen), key).where(F.length("text") > 0)
 

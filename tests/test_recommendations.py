@@ -114,6 +114,12 @@ def test_every_list_keeps_the_rules(shop):
             assert max(map(categories.count, categories)) <= 2
 
 
+def test_lists_of_some_products_equal_the_whole_table(shop):
+    some = shop.products.orderBy("product_id").limit(30).select("product_id")
+    whole = shop.product_table().join(some, "product_id", "left_semi")
+    assert sorted(shop.product_table(only=some).collect()) == sorted(whole.collect())
+
+
 def test_pruned_hybrid_loses_no_better_product(shop):
     """The list equals one from which no candidate was pruned: a cap as deep as the
     catalogue makes every product a candidate."""

@@ -86,16 +86,17 @@ def _sort_blocks(length: int, block: int):
         same = common_prefixes(sums, order, length, hasher) >= length
         repeated = np.zeros(len(data), bool)
         repeated[order] = same | np.append(same[1:], False)
-        out = {"file": [r.file for r in rows], "content": [r.content for r in rows], "runs": [], "open": []}
+        out = {"file": [r.file for r in rows], "content": [r.content for r in rows]}
+        out |= {name: [] for name in ("runs", "hash", "start", "repeated")}
         known = np.zeros(len(data), bool)
         known[order[same]] = True  # one of each group of equals stands for all
         for r, at in zip(rows, begins, strict=False):
             here = slice(at, at + len(r.passage) - length + 1)
             out["runs"].append(_runs(repeated[here]))
             single = np.flatnonzero(~known[here]) + at if split else np.empty(0, np.int64)
-            hashes = hasher.hashes(sums, single, single + length) if len(single) else np.empty(0, np.uint64)
-            table = np.column_stack([hashes.view(np.int64), single - at, repeated[single]]) if len(single) else hashes
-            out["open"].append(np.ascontiguousarray(table).tobytes())
+            out["hash"].append(hasher.hashes(sums, single, single + length).view(np.int64))
+            out["start"].append(single - at)
+            out["repeated"].append(repeated[single])
         return pd.DataFrame(out)
 
     def blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -114,34 +115,6 @@ def _sort_blocks(length: int, block: int):
     return blocks
 
 
-def _match_blocks(frame: pd.DataFrame) -> pd.DataFrame:
-    """Passages of one hash range that several blocks of a file hold."""
-    tables = [np.frombuffer(b, np.int64).reshape(-1, 3) for b in frame["open"]]
-    owner = np.repeat(np.arange(len(tables)), [len(t) for t in tables])
-    cells = np.concatenate(tables)
-    _, group, uses = np.unique(cells[:, 0], return_inverse=True, return_counts=True)
-    new = (uses[group] > 1) & (cells[:, 2] == 0)
-    rows = pd.DataFrame({"owner": owner[new], "start": cells[new, 1]}).groupby("owner").start
-    found = {i: [[s, s + 1] for s in sorted(v)] for i, v in rows}
-    picked = frame.iloc[list(found)]
-    return pd.DataFrame({
-        "file": picked.file.to_numpy(), "content": picked.content.to_numpy(), "runs": pd.Series([*found.values()], dtype=object)
-    })
-
-
-def _by_range(ranges: int):
-    def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for row in frame.itertuples(index=False):
-                table = np.frombuffer(row.open, np.int64).reshape(-1, 3)
-                place = table[:, 0] % ranges
-                for r in np.unique(place):
-                    part = np.ascontiguousarray(table[place == r]).tobytes()
-                    yield pd.DataFrame([(row.file, row.content, int(r), part)], columns=["file", "content", "range", "open"])
-
-    return deal
-
-
 def _remove(length: int):
     def remove(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -196,16 +169,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
     passages = passages.select("file", "content", "passage", "parts", part.alias("part")).repartition("file", "part")
     sorted_ = stages.keep(
         passages.sortWithinPartitions("file", "part").mapInPandas(
-            _sort_blocks(length, block), "file long, content long, runs array<array<long>>, open binary"
+            _sort_blocks(length, block),
+            "file long, content long, runs array<array<long>>, hash array<long>, start array<long>, repeated array<boolean>",
         ),
         "sorted",
     )
-    opened = sorted_.where(F.octet_length("open") > 0).select("file", "content", "open")
-    across = (
-        opened.mapInPandas(_by_range(64), "file long, content long, range int, open binary")
-        .groupBy("file", "range")
-        .applyInPandas(_match_blocks, "file long, content long, runs array<array<long>>")
-    )
+    # Passages that are new in their own block may stand in another block of the same file.
+    singles = sorted_.select("file", "content", F.inline(F.arrays_zip("hash", "start", "repeated")))
+    several = singles.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    across = singles.where("not repeated").join(several, "hash", "left_semi")
+    across = across.select("file", "content", F.expr("array(array(start, start + 1))").alias("runs"))
     repeats = sorted_.select("file", "content", "runs").unionByName(across).where(F.size("runs") > 0)
     repeats = repeats.groupBy("file", "content").agg(F.flatten(F.collect_list("runs")).alias("runs"))
 

@@ -2,7 +2,8 @@
 
 The words of all items go into one suffix automaton. A document's words are fed to it once, which
 gives, at every word, the longest run ending there that occurs in some item. Runs of a whole window
-mark their words as hit; documents with too many hit words are contaminated.
+mark their words as hit; documents with too many hit words are contaminated. From the others the hit
+runs can be cut.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ AUTOMATON_BYTES = 8_000_000
 _FOLD = bytes(
     c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else c + 32 if 65 <= c <= 90 else 32 for c in range(256)
 )
+#: The characters of words, for regular expressions of Spark.
+_IN_WORDS = r"0-9A-Za-z\x{80}-\x{10FFFF}"
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -198,6 +201,28 @@ def is_contaminated(coverage: int = COVERAGE) -> Column:
     return (hit_words() > 0) & (coverage * hit_words() >= F.col("n_words"))
 
 
+def remove_passages(found: DataFrame, longest: int = 0, coverage: int = COVERAGE) -> DataFrame:
+    """Rows of ``find_benchmark_passages`` with the spans over a limit cut from ``text``.
+
+    A span is over the limit when it has more than ``longest`` words, or holds at least one in
+    ``coverage`` of the document's words. By default no span stays. The other columns, ``spans``
+    among them, still describe the text as it was.
+    """
+
+    def over(s: Column) -> Column:
+        return (s[1] - s[0] > longest) | (coverage * (s[1] - s[0]) >= F.col("n_words"))
+
+    def cut(piece: Column, at: Column) -> Column:
+        inner = F.exists("spans", lambda s: (s[0] <= at) & (at + 1 < s[1]) & over(s))
+        last = F.exists("spans", lambda s: (at + 1 == s[1]) & over(s))
+        return F.when(inner, "").when(last, F.regexp_replace(piece, f"^[{_IN_WORDS}]+", "")).otherwise(piece)
+
+    # Each piece is a word and what separates it from the next; what follows a span stays.
+    pieces = F.regexp_extract_all("text", F.lit(f"[{_IN_WORDS}]+[^{_IN_WORDS}]*"), F.lit(0))
+    rest = F.concat(F.regexp_extract("text", f"^[^{_IN_WORDS}]*", 0), F.array_join(F.transform(pieces, cut), ""))
+    return found.withColumn("text", F.when(F.exists("spans", over), rest).otherwise(F.col("text")))
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's overlap with the benchmark items."""
     found = find_benchmark_passages(read(spark, folder, "documents").select("doc_id", "text"), read(spark, folder, "benchmark"))

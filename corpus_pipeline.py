@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartrank.llm.common import Stages, fold_of, read
-from cartrank.llm.decontaminate import find_benchmark_passages, is_contaminated
+from cartrank.llm.decontaminate import find_benchmark_passages, is_contaminated, remove_passages
 from cartrank.llm.jaccard_join import near_duplicates
 from cartrank.llm.mixing import mix_documents
 from cartrank.llm.quality import score_quality
@@ -30,9 +30,13 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that hold too much of a benchmark item."""
+    """Drops documents that hold too much of the benchmark, and cuts its passages from the others."""
     found = find_benchmark_passages(docs, read(spark, folder, "benchmark"))
-    return found.where(~is_contaminated()).select(*docs.columns)
+    kept = remove_passages(found.where(~is_contaminated()))
+    if "n_chars" in docs.columns:
+        cut = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        kept = kept.withColumn("n_chars", cut.cast(docs.schema["n_chars"].dataType))
+    return kept.select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

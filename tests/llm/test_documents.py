@@ -10,9 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cartrank.llm.components import connected_components
 from cartrank.llm.common import Stages
-from cartrank.llm.decontaminate import find_benchmark_passages, hit_words
+from cartrank.llm.decontaminate import find_benchmark_passages, hit_words, remove_passages
 from cartrank.llm.jaccard_join import choose_bands, near_duplicates
 from cartrank.llm.mixing import hypergeometric, mix_documents, plan_mix, split_quotas
 from cartrank.llm.repeated_text import remove_repeats
@@ -107,6 +108,27 @@ def test_benchmark_windows_match_brute_force(spark, limit):
         assert found[i] == (len(words), len(hit), names, "kept")
 
 
+def test_passages_over_a_limit_are_cut(spark):
+    benchmark = spark.createDataFrame([(1, "a b c d e f"), (2, "x y")], "item_id long, text string")
+    docs = [(1, "é1, (A b-c D!) é2 x Y. é3 " + "w " * 90), (2, "x y w"), (3, None), (4, "w, w"), (5, "a b c d e f")]
+    found = find_benchmark_passages(table(spark, docs), benchmark, window=4)
+    texts = lambda **limits: {r.doc_id: r.text for r in remove_passages(found, **limits).collect()}
+    end = "w " * 90
+    assert texts() == {1: f"é1, (!) é2 . é3 {end}", 2: " w", 3: None, 4: "w, w", 5: ""}
+    assert texts(longest=3) == {1: f"é1, (!) é2 x Y. é3 {end}", 2: " w", 3: None, 4: "w, w", 5: ""}
+    assert texts(longest=4, coverage=1) == {**dict(docs), 5: ""}
+
+
+def test_kept_documents_lose_their_benchmark_passages(spark, tmp_path):
+    item = " ".join(f"q{i}" for i in range(20))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    long, end = "w " * 500, " v" * 500
+    docs = spark.createDataFrame([(1, long + item + end), (2, item + " w"), (3, "w")], "doc_id long, text string")
+    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
+    kept = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()}
+    assert kept == {1: (long + end, 2000), 3: ("w", 1)}
+
+
 def test_suffixes_are_sorted_to_the_depth():
     r, hasher = random.Random(3), SpanHasher()
     for _ in range(500):

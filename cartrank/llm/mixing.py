@@ -21,7 +21,7 @@ MOST_REPEATS = 2
 BLOCK_WORDS = 250_000
 BLOCKS_PER_SHARD = 64
 SEED = 11
-#: Rounds in which the last block of a source is filled with documents that still fit.
+#: Rounds in which a block that is taken in part is filled with documents that still fit.
 FILL_ROUNDS = 4
 
 
@@ -133,7 +133,7 @@ def split_quotas(quotas: DataFrame, levels: int, seed: int = SEED) -> DataFrame:
 
 
 def _fill(docs: DataFrame, order: Column) -> DataFrame:
-    """Documents of each source's last block that fit into its remaining words (``gap``)."""
+    """Documents of one block per source that fit into the source's remaining words (``gap``)."""
     mine = Window.partitionBy("place")
     chosen = docs.withColumn("chosen", F.lit(False)).withColumn("order", order)
     for _ in range(FILL_ROUNDS):
@@ -142,7 +142,34 @@ def _fill(docs: DataFrame, order: Column) -> DataFrame:
         chosen = chosen.withColumn("new", fits & (run <= F.col("gap")))
         used = F.sum(F.when(F.col("new"), F.col("size")).otherwise(0)).over(mine)
         chosen = chosen.withColumn("gap", F.col("gap") - used).withColumn("chosen", F.col("chosen") | F.col("new"))
-    return chosen.where("chosen").select("doc_id", F.lit(True).alias("fits"))
+    return chosen.where("chosen")
+
+
+def _fill_gaps(stages: Stages, rest: DataFrame, gaps: DataFrame, order: Column) -> DataFrame:
+    """Documents of ``rest`` that fill each source's ``gap``, from its block number ``first`` on.
+
+    What a block leaves open, because its other documents are too long, goes over to the next ones,
+    until the gap is closed or no later block has a document that fits.
+    """
+    columns, filled = ["doc_id", "place", "at", "size"], rest.limit(0)
+    upto = Window.partitionBy("place").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    number = 0
+    while not gaps.isEmpty():
+        near = rest.join(gaps, "place").where("at >= first and size <= gap")
+        blocks = near.groupBy("place", "at", "gap").agg(F.sum("size").alias("words"))
+        room = F.col("gap") - F.coalesce(F.sum("words").over(upto), F.lit(0))
+        blocks = stages.keep(blocks.select("place", "at", "words", room.alias("room")).where("room > 0"), f"room-{number}")
+        near = near.select(*columns).join(blocks, ["place", "at"])
+        part = _fill(near.where("words > room").withColumnRenamed("room", "gap"), order)
+        chosen = stages.keep(near.where("words <= room").select(*columns).unionByName(part.select(*columns)), f"fill-{number}")
+        filled = filled.unionByName(chosen)
+        used = chosen.groupBy("place").agg(F.sum("size").alias("used"))
+        later = blocks.where("words > room").select("place", (F.col("at") + 1).alias("first"))
+        left = (F.col("gap") - F.coalesce("used", F.lit(0))).alias("gap")
+        gaps = gaps.select("place", "gap").join(later, "place").join(used, "place", "left").select("place", left, "first")
+        gaps = stages.keep(gaps.where("gap >= 1"), f"gaps-{number}")
+        number += 1
+    return filled
 
 
 def plan_mix(
@@ -175,13 +202,17 @@ def plan_mix(
     blocks = blocks.withColumn("passes", passes).withColumn(
         "gap", F.col("target") - F.col("passes") * F.col("source_size") - before
     )
-    partly = (F.col("gap") > 0) & (F.col("gap") < F.col("words"))
-    blocks = stages.keep(
-        blocks.select("place", "block", "gap", partly.alias("partly"), (F.col("passes") + (F.col("gap") > 0).cast("int")).alias("draws")),
-        "blocks",
-    )
-    last = placed.join(blocks.where("partly").select("place", "block", "gap"), ["place", "block"])
-    fitting = _fill(last.where("size > 0").select("doc_id", "place", "size", "gap"), F.xxhash64(F.lit(seed + 2), "doc_id"))
+    blocks = stages.keep(blocks.withColumn("at", F.row_number().over(order)), "blocks")
+    partly = blocks.where("gap > 0 and gap < words").select("place", "gap", F.col("at").alias("first"))
+    rest = placed.where("size > 0").join(blocks.where("gap < words").select("place", "block", "at"), ["place", "block"])
+    rest = stages.keep(rest.select("doc_id", "place", "at", "size"), "rest")
+    filled = _fill_gaps(stages, rest, partly, F.xxhash64(F.lit(seed + 2), "doc_id"))
+    fitting = filled.select("doc_id", F.lit(True).alias("fits"))
+    parts = filled.select("place", "at", F.lit(True).alias("partly")).distinct()
+    whole = (F.col("gap") > 0) & (F.col("gap") >= F.col("words"))
+    blocks = blocks.join(parts, ["place", "at"], "left").withColumn("partly", F.coalesce("partly", F.lit(False)))
+    draws = F.col("passes") + (whole | F.col("partly")).cast("int")
+    blocks = stages.keep(blocks.select("place", "block", "partly", draws.alias("draws")), "draws")
 
     counts = blocks.groupBy("place").agg(F.sum("draws").cast("long").alias("n"))
     drawn = counts.agg(F.sum("n")).first()[0] or 0

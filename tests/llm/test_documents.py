@@ -179,6 +179,16 @@ def test_mix_meets_its_targets(spark):
     assert mixed.columns == docs.columns and mixed.count() == plan.shards.str.len().sum()
 
 
+def test_documents_longer_than_a_block_leave_no_gap(spark):
+    r = random.Random(8)
+    sizes = [(source, 1200 if i == 0 else r.randint(1, 30)) for source in range(12) for i in range(200)]
+    rows = [(i, "w " * n, f"s{source}", "en") for i, (source, n) in enumerate(sizes)]
+    plan = plan_mix(spark.createDataFrame(rows, DOCS), weights=(1,), share=0.5, block_words=300)
+    taken = F.sum(F.col("size") * F.size("shards"))
+    sums = plan.groupBy("source_size", "target").agg(taken.alias("taken")).collect()
+    assert len(sums) == 12 and all(0 <= x.target - x.taken <= 30 for x in sums)
+
+
 def test_quotas_are_split_exactly(spark):
     quotas = spark.createDataFrame([([7, 0, 30, 3, 60],)], "quotas array<long>")
     parts = np.array([row.quotas for row in split_quotas(quotas, 3).collect()])

@@ -51,7 +51,8 @@ def fit_text_model(sample: DataFrame, label: str = "lang") -> tuple[list[str], n
             for text, language in zip(frame.text, frame[label], strict=True):
                 table = tables.setdefault(language, np.zeros(CELLS, np.int64))
                 table += np.bincount(_cells(text), minlength=CELLS)
-        yield pd.DataFrame({"language": list(tables), "cells": [t.tobytes() for t in tables.values()]})
+        if tables:
+            yield pd.DataFrame({"language": list(tables), "cells": [t.tobytes() for t in tables.values()]})
 
     totals: dict[str, np.ndarray] = {}
     # One row of fixed size for each language and partition of the sample.

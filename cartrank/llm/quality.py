@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import zstandard as zstd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -21,8 +21,10 @@ from cartrank.llm.common import Stages, fit_logistic, fold_of, labelled_sample,
 
 #: Labelled documents of each class that the model is fitted on, at most.
 SAMPLE_PER_CLASS = 4_000
-#: Characters of a sampled text that its dictionary sees; scoring always reads whole texts.
-DICTIONARY_SLICE = 4_000
+#: Sampled texts are cut into pieces of this many characters, and dictionaries are built from up to
+#: ``PIECES_PER_CLASS`` of them, chosen by hash from anywhere in the texts. Scoring reads whole texts.
+PIECE_CHARACTERS = 4_000
+PIECES_PER_CLASS = 4_000
 DICTIONARY_BYTES = 65_536
 LEVEL = 3
 
@@ -70,11 +72,23 @@ class Compressors:
         return out
 
 
+def _pieces(sample: DataFrame, label: str) -> DataFrame:
+    """``label`` and ``text`` of the pieces that dictionaries are built from."""
+    starts = F.sequence(F.lit(1), F.length("text"), F.lit(PIECE_CHARACTERS))
+    cut = sample.select("doc_id", label, "text", F.explode(starts).alias("start"))
+    order = [F.xxhash64("doc_id", "start"), F.col("doc_id"), F.col("start")]
+    chosen = cut.drop("text").withColumn("n", F.row_number().over(Window.partitionBy(label).orderBy(*order)))
+    chosen = chosen.where(F.col("n") <= PIECES_PER_CLASS).select("doc_id", "start")
+    pieces = cut.join(chosen, ["doc_id", "start"]).select(
+        "doc_id", "start", label, F.substring(F.col("text"), F.col("start"), F.lit(PIECE_CHARACTERS)).alias("text")
+    )
+    return pieces.orderBy("doc_id", "start").select(label, "text")
+
+
 def fit(sample: DataFrame, label: str) -> tuple[list[tuple[bytes, bytes]], np.ndarray]:
     """Dictionaries from one half of a bounded labelled sample, the curve from the other half."""
     half = F.xxhash64("doc_id", F.lit(1)) % 2 == 0
-    slices = sample.where(half).select("doc_id", label, F.substring("text", 1, DICTIONARY_SLICE).alias("text"))
-    built = slices.orderBy("doc_id").toPandas()
+    built = _pieces(sample.where(half), label).toPandas()
     by_class = [[_views(t) for t in built.text[built[label] == c]] for c in (0, 1)]
     dictionaries = [(_dictionary([v[i] for v in by_class[0]]), _dictionary([v[i] for v in by_class[1]])) for i in (0, 1)]
     context = sample.sparkSession.sparkContext.broadcast(dictionaries)

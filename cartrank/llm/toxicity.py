@@ -95,7 +95,9 @@ def _counts(sample: DataFrame, pieces, broadcast) -> DataFrame:
             for text, label in zip(frame.text, frame.label, strict=True):
                 both[label].update(use(fold(text)))
         names = list(both[0] | both[1])
-        yield pd.DataFrame({"piece": names, "toxic": [both[1][p] for p in names], "clean": [both[0][p] for p in names]})
+        # A frame without rows would have columns without types.
+        if names:
+            yield pd.DataFrame({"piece": names, "toxic": [both[1][p] for p in names], "clean": [both[0][p] for p in names]})
 
     partial = sample.select("text", "label").mapInPandas(count, "piece string, toxic long, clean long")
     return partial.groupBy("piece").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))

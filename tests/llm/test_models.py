@@ -142,3 +142,23 @@ def test_languages_of_pages(spark):
     assert len(found) == 83 and all(found[i].lang == ("aa" if i % 2 else "bb") for i in range(80))
     assert found[100].lang == "aa" and 0 < found[101].probability <= 1
     assert language.identify_languages(pages.limit(0), sample).count() == 0
+
+
+def test_labels_without_a_telling_word(spark):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(["a b", "c", "d e f", None])], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("y"))
+    assert toxicity.score_toxicity(docs, labels, F.lit(True), "y").where("toxicity between 0 and 1").count() == 4
+
+
+def test_languages_from_a_sample_with_empty_partitions(spark):
+    sample = spark.createDataFrame([("the house and the tree", "en"), ("das Haus und der Baum", "de")], "text string, lang string")
+    pages = spark.createDataFrame([(1, "http://a.example", "<p>the tree and the house</p>")], "page_id long, url string, html string")
+    assert language.identify_languages(pages, sample.repartition(6)).first().lang == "en"
+
+
+def test_dictionaries_see_whole_texts(spark):
+    texts = {1: "early " * 700 + "&&%% " * 900, 2: "plain", 3: "é" * 4_001}
+    docs = spark.createDataFrame([(i, t, i % 2) for i, t in texts.items()], "doc_id long, text string, y int")
+    pieces = quality._pieces(docs, "y").collect()
+    assert "".join(p.text for p in pieces) == "".join(texts.values())
+    assert max(len(p.text) for p in pieces) == quality.PIECE_CHARACTERS

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartrank.operators import behavior, catalog, evaluation, insights, models, validation
-from cartrank.params import BUDGET_PER_PRODUCT, FILE_BUDGET, TOTAL_BUDGET
+from cartrank.params import BUDGET_PER_PRODUCT, FILE_BUDGET, FIRST_NEW_DAY, TOTAL_BUDGET
+from cartrank.plans.event_store import EventStore
 from cartrank.plans.shop import Shop, compare_hybrid_configs
 from cartrank.sources import artifacts
 from cartrank.sources.tables import EVENTS, SHOPPERS, read_table, read_typed
@@ -201,6 +202,21 @@ def interaction_strength(spark: SparkSession, root: str) -> DataFrame:
     return curate(spark, layers, Shop(spark, root).cutoff, ("interactions",))["interactions"]
 
 
+def event_store(shop: Shop, folder: str) -> EventStore:
+    return EventStore(shop.spark, folder, shop.products, shop.t.shoppers, shop.cutoff)
+
+
+def add_event_batch(spark: SparkSession, root: str, first_new_day: str = FIRST_NEW_DAY) -> DataFrame:
+    """Layers of the days before ``first_new_day``, brought up to date with the days from then on;
+    returns the customer interactions that these changed."""
+    layers = _layers(spark, "batches")
+    shop = Shop(spark, root, workspace=layers.path("work"))
+    store = event_store(shop, layers.path("store"))
+    earlier = F.col("event_date") < first_new_day
+    store.add(shop.t.shop_events.where(earlier), f"before {first_new_day}")
+    return store.changed_interactions(store.add(shop.t.shop_events.where(~earlier), f"from {first_new_day}"))
+
+
 def train_models(spark: SparkSession, root: str) -> DataFrame:
     from cartrank.operators.serving import union_models
 

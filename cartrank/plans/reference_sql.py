@@ -322,6 +322,20 @@ FROM found
 """
 
 # Query name -> reference SQL, for the tests.
+# Interactions of the days before, and of all days, each worked out from scratch.
+ADD_EVENT_BATCH_SQL = f"""
+WITH earlier AS (
+  {_CLASSIFIED.replace("FROM shop_events e", "FROM shop_events e WHERE event_date < '2026-06-29'")}
+  SELECT * FROM interactions
+),
+later AS ({_CLASSIFIED} SELECT * FROM interactions)
+SELECT customer_id, product_id,
+  e.interaction_strength AS old_strength, l.interaction_strength AS new_strength,
+  e.event_count AS old_count, l.event_count AS new_count
+FROM earlier e FULL JOIN later l USING (customer_id, product_id)
+WHERE e.interaction_strength IS DISTINCT FROM l.interaction_strength OR e.event_count IS DISTINCT FROM l.event_count
+"""
+
 REFERENCE_SQL = {
     "product_dimension": PRODUCT_DIMENSION_SQL,
     "duplicate_products": DUPLICATE_PRODUCTS_SQL,
@@ -354,4 +368,5 @@ REFERENCE_SQL = {
     "repeat_purchase_rate": REPEAT_PURCHASE_RATE_SQL,
     "inferred_preferences": INFERRED_PREFERENCES_SQL,
     "search_catalog": SEARCH_CATALOG_SQL,
+    "add_event_batch": ADD_EVENT_BATCH_SQL,
 }

@@ -43,6 +43,7 @@ QUERIES = {
     "repeat_purchase_rate": results.repeat_purchase_rate,
     "inferred_preferences": results.inferred_preferences,
     "search_catalog": results.search_catalog,
+    "add_event_batch": jobs.add_event_batch,
 }
 
 

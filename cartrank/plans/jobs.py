@@ -12,8 +12,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartrank.operators import behavior, catalog, evaluation, insights, models, validation
-from cartrank.params import BUDGET_PER_PRODUCT, FILE_BUDGET, FIRST_NEW_DAY, TOTAL_BUDGET
+from cartrank.operators import behavior, catalog, evaluation, insights, learned, models, validation
+from cartrank.params import BUDGET_PER_PRODUCT, FALLBACK_REASON, FILE_BUDGET, FIRST_NEW_DAY, OFFLINE_LIST_SIZE, TOTAL_BUDGET
 from cartrank.plans.event_store import EventStore
 from cartrank.plans.shop import Shop, compare_hybrid_configs
 from cartrank.sources import artifacts
@@ -217,6 +217,44 @@ def add_event_batch(spark: SparkSession, root: str, first_new_day: str = FIRST_N
     return store.changed_interactions(store.add(shop.t.shop_events.where(~earlier), f"from {first_new_day}"))
 
 
+LEARNED = "learned-model"
+
+
+def recommend_learned(spark: SparkSession, root: str, layers: Layers | None = None) -> DataFrame:
+    """Lists of the learned model for every evaluated customer; customers without a positive strength
+    get the global popularity list.
+
+    The factors are stored under ``models/``, so later carts need no training, and the mean recall at 10
+    beside that of global popularity under ``evaluation/learned_recall``.
+    """
+    layers = layers or _layers(spark, "learned")
+    shop = Shop(spark, root, workspace=layers.path("work"))
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        _write(df, layers.path("models", "learned", name))
+        return spark.read.parquet(layers.path("models", "learned", name))
+
+    customers, products = learned.fit_factors(shop.interactions, keep)
+    found = learned.recommend_learned(shop.contexts, customers, products, shop.products, keep)
+    popular = keep(shop.offline("global-popularity"), "popular")
+    unknown = popular.join(customers, popular["context_id"] == customers["customer_id"], "left_anti")
+    columns = ["context_id", "product_id", "score", "rank"]
+    lists = keep(
+        found.select(*columns, F.lit("learned_model").alias("reason_code")).unionByName(
+            unknown.select(*columns, F.lit(FALLBACK_REASON).alias("reason_code"))
+        ),
+        "lists",
+    )
+    both = lists.select(F.lit(LEARNED).alias("strategy"), *columns).unionByName(
+        popular.select(F.lit("global-popularity").alias("strategy"), *columns)
+    )
+    metrics = evaluation.ranking_metrics(
+        both, shop.contexts, shop.pop_signal, shop.n_products, [OFFLINE_LIST_SIZE], [LEARNED, "global-popularity"]
+    )
+    _write(metrics.groupBy("strategy").agg(F.avg("recall").alias("recall")), layers.path("evaluation", "learned_recall"))
+    return lists
+
+
 def train_models(spark: SparkSession, root: str) -> DataFrame:
     from cartrank.operators.serving import union_models
 

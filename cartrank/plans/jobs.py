@@ -16,7 +16,7 @@ from cartrank.operators import behavior, catalog, evaluation, insights, learned,
 from cartrank.params import BUDGET_PER_PRODUCT, FALLBACK_REASON, FILE_BUDGET, FIRST_NEW_DAY, OFFLINE_LIST_SIZE, TOTAL_BUDGET
 from cartrank.plans.event_store import EventStore
 from cartrank.plans.shop import Shop, compare_hybrid_configs
-from cartrank.sources import artifacts
+from cartrank.sources import artifacts, release
 from cartrank.sources.tables import EVENTS, SHOPPERS, read_table, read_typed
 from cartrank.sources.workspace import new_run_folder
 
@@ -338,7 +338,25 @@ def verify_artifacts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_artifacts(spark: SparkSession, root: str) -> DataFrame:
-    return artifacts.load_models(spark, _published(spark, root))
+    """The published models, once the catalogue that they refer to has been loaded as well.
+
+    Products that the catalogue lacks can't be shown, so their rows are left out."""
+    folder = _published(spark, root).canonical
+    known = artifacts.load_catalog(spark, folder).select(F.col("id").alias("offered"))
+    rows = artifacts.load_models(spark, folder).withColumn("offered", F.coalesce("candidate_id", "product_id"))
+    return rows.join(known, "offered", "left_semi").drop("offered")
+
+
+def release_storefront(spark: SparkSession, root: str, layers: Layers | None = None) -> DataFrame:
+    """Releases the catalogue and the models, and returns the release as the storefront loads it."""
+    layers = layers or _layers(spark, "release")
+    shop = Shop(spark, root, workspace=layers.path("work"))
+    lists = {
+        "popularity": shop.global_list, "category-popularity": shop.category_list,
+        "frequently-bought-together": shop.fbt, "item-similarity": shop.similarity, "hybrid": shop.product_table(),
+    }
+    release.publish(shop.conformed, lists, layers.path("release"), f"cutoff-{shop.cutoff[:10]}")
+    return release.load(spark, layers.path("release"))
 
 
 __all__ = [

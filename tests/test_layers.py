@@ -88,8 +88,7 @@ def test_a_missing_column_is_an_error(spark, tmp_path):
 
 
 def test_serving_falls_back_when_a_model_is_missing(spark, tmp_path):
-    nowhere = artifacts.Published(str(tmp_path / "a"), str(tmp_path / "b"), str(tmp_path / "m"), None)
-    found = artifacts.load_models(spark, nowhere)
+    found = artifacts.load_models(spark, str(tmp_path / "nowhere"))
     assert found.columns == artifacts.MODEL_COLUMNS and found.count() == 0
 
 

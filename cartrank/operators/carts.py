@@ -3,10 +3,9 @@ the static-popularity fallback list."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartrank.operators.ranking import row_numbers, top_k_per_group
 from cartrank.params import SERVED_LIST_SIZE
 
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
@@ -65,37 +64,25 @@ def cart_totals(raw_carts: DataFrame, lines: DataFrame, catalog: DataFrame) -> D
     )
 
 
-def static_popularity_list(catalog: DataFrame) -> DataFrame:
-    """In-stock products ranked by the catalogue's static popularity_score, then id."""
-    in_stock = catalog.where(F.col("in_stock")).select(F.col("id").alias("product_id"), "popularity_score")
-    return row_numbers(in_stock, [], [F.col("popularity_score").desc(), F.col("product_id").asc()], "slot")
-
-
 def popularity_baseline(
     contexts: DataFrame, lines: DataFrame, catalog: DataFrame, k: int = SERVED_LIST_SIZE
 ) -> DataFrame:
-    """First k in-stock products not in the cart by static popularity, per context.
+    """First k in-stock products not in the cart by static popularity (ties by id), per context.
 
-    A cart of m items can hide at most m of the list's first k + m entries, so each
-    context is offered only those k + m slots (an equi-join on the slot number)
-    instead of the whole catalogue.
+    A cart of m items can hide at most m of the list's first k + m entries. The list is cut at the
+    largest cart's k + m, so it fits into one array, of which every context takes its share.
     """
-    sizes = contexts.select("context_id").join(
-        lines.groupBy("context_id").agg(F.count(F.lit(1)).alias("_m")), "context_id", "left"
-    )
-    slots = sizes.select(
-        "context_id", F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce(F.col("_m"), F.lit(0)))).alias("slot")
-    )
-    ranked = static_popularity_list(catalog).where(F.col("slot") <= F.lit(k) + _max_cart(lines))
-    offered = slots.join(ranked, "slot").join(lines.select("context_id", "product_id"), ["context_id", "product_id"], "left_anti")
-    return top_k_per_group(offered, ["context_id"], "popularity_score", "product_id", k).select(
-        "context_id", "product_id", "rank"
-    )
-
-
-def _max_cart(lines: DataFrame) -> F.Column:
-    largest = lines.groupBy("context_id").agg(F.count(F.lit(1)).alias("m")).agg(F.coalesce(F.max("m"), F.lit(0)))
-    return largest.scalar()
+    carts = lines.groupBy("context_id").agg(F.count(F.lit(1)).alias("_m"))
+    longest = k + carts.agg(F.coalesce(F.max("_m"), F.lit(0))).first()[0]
+    order = [F.col("popularity_score").desc(), F.col("product_id").asc()]
+    first = catalog.where(F.col("in_stock")).select(F.col("id").alias("product_id"), "popularity_score").orderBy(*order).limit(longest)
+    numbered = first.select("product_id", F.row_number().over(Window.orderBy(*order)).alias("slot"))
+    leaders = numbered.agg(F.array_sort(F.collect_list(F.struct("slot", "product_id")))).scalar()
+    share = F.slice(leaders, F.lit(1), (F.lit(k) + F.coalesce("_m", F.lit(0))).cast("int"))
+    offered = contexts.select("context_id").join(carts, "context_id", "left").select("context_id", F.inline(share))
+    left = offered.join(lines.select("context_id", "product_id"), ["context_id", "product_id"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("context_id").orderBy("slot")).cast("int")
+    return left.withColumn("rank", rank).where(F.col("rank") <= k).select("context_id", "product_id", "rank")
 
 
 def dedupe_actions(actions: DataFrame) -> DataFrame:

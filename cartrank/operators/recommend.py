@@ -113,17 +113,17 @@ def neighbour_signal(contexts: DataFrame, edges: DataFrame, name: str, with_sour
     return out.select(*cols)
 
 
-def _weighted_sum(w: Mapping[str, float], pop: Column, cat: Column, basket: Column, sim: Column) -> tuple[Column, list[Column]]:
+def weighted_sum(w: Mapping[str, float | Column], pop: Column, cat: Column, basket: Column, sim: Column) -> tuple[Column, list[Column]]:
     """Contributions and their sum, added left to right in the signal order."""
     values = {"popularity": pop, "category": cat, "basket": basket, "similarity": sim, "novelty": F.lit(1.0) - pop}
-    parts = [F.lit(float(w[s])) * values[s] for s in HYBRID_SIGNALS]
+    parts = [F.lit(w[s]) * values[s] for s in HYBRID_SIGNALS]
     total = parts[0]
     for p in parts[1:]:
         total = total + p
     return total, parts
 
 
-def _check_weights(w: Mapping[str, float]) -> None:
+def check_weights(w: Mapping[str, float]) -> None:
     bad = [s for s in HYBRID_SIGNALS if w[s] is None or float(w[s]) < 0]
     if bad:
         raise ValueError(f"hybrid weights must be non-negative numbers: {bad}")
@@ -139,8 +139,8 @@ def _base_rankings(
     non-preferred products in global order (with ``slot`` numbered from 1)."""
     stock = products.where(F.col("in_stock")).select("product_id", "category").join(F.broadcast(pop), "product_id", "left")
     p = F.coalesce(F.col("pop"), F.lit(0.0))
-    s0, _ = _weighted_sum(w, p, F.lit(0.0), F.lit(0.0), F.lit(0.0))
-    s1, _ = _weighted_sum(w, p, F.lit(1.0), F.lit(0.0), F.lit(0.0))
+    s0, _ = weighted_sum(w, p, F.lit(0.0), F.lit(0.0), F.lit(0.0))
+    s1, _ = weighted_sum(w, p, F.lit(1.0), F.lit(0.0), F.lit(0.0))
     base = stock.select("product_id", "category", s0.alias("_s0"), s1.alias("_s1"))
     # Per-category windows cut at a literal rank: Spark plans a partial group limit before the shuffle.
     w0 = Window.partitionBy("category").orderBy(F.col("_s0").desc(), F.col("product_id"))
@@ -174,7 +174,7 @@ def hybrid_candidates(
     greedy result unchanged, because a product that is not listed never changes
     the walk.
     """
-    _check_weights(w)
+    check_weights(w)
     depth = min(cap, k) if cap is not None else k
     lines = cart_lines(contexts)
     in_cat = lines.join(products.select("product_id", "category"), "product_id").groupBy("context_id", "category").agg(
@@ -217,6 +217,37 @@ def hybrid_candidates(
     return route_lead.unionByName(route_cart).unionByName(route_pref).unionByName(route_signal).distinct()
 
 
+def cart_signals(contexts: DataFrame, fbt: DataFrame, similarity: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The basket and similarity signals, and the (context_id, product_id) pairs that have either."""
+    basket = neighbour_signal(contexts, fbt, "basket", with_source=True)
+    sim = neighbour_signal(contexts, similarity, "similarity")
+    return basket, sim, basket.select("context_id", "product_id").unionByName(sim.select("context_id", "product_id"))
+
+
+def signal_values(
+    cands: DataFrame, contexts: DataFrame, products: DataFrame, pop: DataFrame, basket: DataFrame, sim: DataFrame
+) -> DataFrame:
+    """Every candidate's ``_popularity``, ``_category``, ``_basket`` and ``_similarity``, 0 where it has none."""
+    prefs = contexts.select("context_id", F.coalesce("preferred_categories", F.array().cast("array<string>")).alias("_prefs"))
+    joined = (
+        cands.join(products.select("product_id", "category"), "product_id")
+        .join(prefs, "context_id")
+        .join(F.broadcast(pop), "product_id", "left")
+        .join(basket, ["context_id", "product_id"], "left")
+        .join(sim, ["context_id", "product_id"], "left")
+    )
+    return joined.select(
+        "context_id",
+        "product_id",
+        "category",
+        "source_product_id",
+        F.coalesce("pop", F.lit(0.0)).alias("_popularity"),
+        F.when(F.array_contains("_prefs", F.col("category")), 1.0).otherwise(0.0).alias("_category"),
+        F.coalesce("basket", F.lit(0.0)).alias("_basket"),
+        F.coalesce("similarity", F.lit(0.0)).alias("_similarity"),
+    )
+
+
 def recommend_hybrid(
     contexts: DataFrame,
     products: DataFrame,
@@ -236,25 +267,10 @@ def recommend_hybrid(
     smallest cart item whose bought-together edges reach the product.
     """
     pop = popularity_signal(global_list)
-    basket = neighbour_signal(contexts, fbt, "basket", with_source=True)
-    sim = neighbour_signal(contexts, similarity, "similarity")
-    signals = basket.select("context_id", "product_id").unionByName(sim.select("context_id", "product_id"))
+    basket, sim, signals = cart_signals(contexts, fbt, similarity)
     cands = hybrid_candidates(contexts, products, pop, signals, weights, k, cap)
-    prefs = contexts.select("context_id", F.coalesce("preferred_categories", F.array().cast("array<string>")).alias("_prefs"))
-    scored = (
-        cands.join(products.select("product_id", "category"), "product_id")
-        .join(prefs, "context_id")
-        .join(F.broadcast(pop), "product_id", "left")
-        .join(basket, ["context_id", "product_id"], "left")
-        .join(sim, ["context_id", "product_id"], "left")
-    )
-    total, parts = _weighted_sum(
-        weights,
-        F.coalesce(F.col("pop"), F.lit(0.0)),
-        F.when(F.array_contains(F.col("_prefs"), F.col("category")), F.lit(1.0)).otherwise(F.lit(0.0)),
-        F.coalesce(F.col("basket"), F.lit(0.0)),
-        F.coalesce(F.col("similarity"), F.lit(0.0)),
-    )
+    scored = signal_values(cands, contexts, products, pop, basket, sim)
+    total, parts = weighted_sum(weights, *[F.col(f"_{s}") for s in HYBRID_SIGNALS[:4]])
     contributions = F.struct(*[part.alias(name) for name, part in zip(HYBRID_SIGNALS, parts)])
     candidates = scored.select(
         "context_id",

@@ -6,6 +6,8 @@ from __future__ import annotations
 CUTOFF = "2026-07-06T00:00:00Z"
 # The day from which events reach the stored layers as a batch of their own.
 FIRST_NEW_DAY = "2026-06-29"
+# The hybrid weights are chosen on the purchases from here to the cutoff.
+TUNING_CUTOFF = "2026-06-29T00:00:00Z"
 
 # Event types accepted by validation, with their interaction weights.
 EVENT_TYPES = ("product_view", "add_to_cart", "remove_from_cart", "checkout_started", "purchase")

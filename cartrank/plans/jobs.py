@@ -12,12 +12,25 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartrank.operators import behavior, catalog, evaluation, insights, learned, models, validation
-from cartrank.params import BUDGET_PER_PRODUCT, FALLBACK_REASON, FILE_BUDGET, FIRST_NEW_DAY, OFFLINE_LIST_SIZE, TOTAL_BUDGET
+from cartrank.functions.exprs import mean_of_micro, micro_units, utc_instant
+from cartrank.operators import behavior, catalog, evaluation, insights, learned, models, tuning, validation
+from cartrank.params import (
+    BUDGET_PER_PRODUCT,
+    CATEGORY_CAP,
+    FALLBACK_REASON,
+    FILE_BUDGET,
+    FIRST_NEW_DAY,
+    HYBRID_SIGNALS,
+    OFFLINE_LIST_SIZE,
+    SERVED_LIST_SIZE,
+    TOTAL_BUDGET,
+    TUNING_CUTOFF,
+)
 from cartrank.plans.event_store import EventStore
-from cartrank.plans.shop import Shop, compare_hybrid_configs
+from cartrank.plans.shop import Shop, compare_hybrid_configs, score_weights
 from cartrank.sources import artifacts, release
 from cartrank.sources.tables import EVENTS, SHOPPERS, read_table, read_typed
+from cartrank.sources.weights import selected_weights
 from cartrank.sources.workspace import new_run_folder
 
 log = logging.getLogger(__name__)
@@ -255,6 +268,50 @@ def recommend_learned(spark: SparkSession, root: str, layers: Layers | None = No
     return lists
 
 
+#: The grid of weightings has steps of one quarter.
+WEIGHT_STEPS = 4
+
+
+def tune_hybrid_weights(spark: SparkSession, root: str, layers: Layers | None = None) -> DataFrame:
+    """Mean recall of every weighting on the last week before the cutoff, with the best one marked.
+
+    Models and carts are those of the time before that week, and nothing from the cutoff on is read. The
+    chosen weighting is stored as ``models/hybrid_weights``, in the columns of the weights table, and its
+    score on the purchases from the cutoff on as ``evaluation/tuned_weights``.
+    """
+    layers = layers or _layers(spark, "tuning")
+    shop = Shop(spark, root, workspace=layers.path("work"))
+    past = Shop(spark, root, TUNING_CUTOFF, workspace=layers.path("past"))
+    past.products = shop.products
+    past.valid = shop.valid.where(F.col("event_timestamp") < utc_instant(shop.cutoff))
+
+    given = [tuple(weights[s] for s in HYBRID_SIGNALS) for _, _, weights in shop.configs]
+    weightings = list(dict.fromkeys([*tuning.weight_grid(WEIGHT_STEPS), *given]))
+    signals = tuning.eligible_signals(
+        past.contexts, past.products, past.global_list, past.fbt, past.similarity, SERVED_LIST_SIZE, CATEGORY_CAP
+    )
+    lists = tuning.first_products(signals, weightings, SERVED_LIST_SIZE, CATEGORY_CAP)
+    names = [str(number) for number in range(len(weightings))]
+    metrics = evaluation.ranking_metrics(
+        lists.withColumn("strategy", F.col("weighting").cast("string")),
+        past.contexts, past.pop_signal, past.n_products, [SERVED_LIST_SIZE], names,
+    )
+    recalls = metrics.groupBy("strategy").agg(F.count(F.lit(1)).alias("customers"), mean_of_micro(micro_units("recall")).alias("recall"))
+    columns = ", ".join(f"{s} double" for s in HYBRID_SIGNALS)
+    table = spark.createDataFrame([(n, *w) for n, w in zip(names, weightings, strict=True)], f"strategy string, {columns}")
+    scored = table.join(recalls, "strategy", "left").select(
+        *HYBRID_SIGNALS, F.coalesce("customers", F.lit(0)).alias("customers"), F.coalesce("recall", F.lit(0.0)).alias("recall")
+    )
+    _write(tuning.choose_weights(scored), layers.path("evaluation", "weightings"))
+    result = spark.read.parquet(layers.path("evaluation", "weightings"))
+
+    best = result.where("chosen").select(F.lit("tuned").alias("config_name"), F.lit(True).alias("selected"), *HYBRID_SIGNALS)
+    _write(best, layers.path("models", "hybrid_weights"))
+    chosen = selected_weights(spark.read.parquet(layers.path("models", "hybrid_weights")))
+    _write(score_weights(shop, "tuned", True, chosen), layers.path("evaluation", "tuned_weights"))
+    return result
+
+
 def train_models(spark: SparkSession, root: str) -> DataFrame:
     from cartrank.operators.serving import union_models
 
@@ -360,7 +417,8 @@ def release_storefront(spark: SparkSession, root: str, layers: Layers | None = N
 
 
 __all__ = [
-    "conform_catalog", "land_raw_layer", "session_funnel", "validate_events", "sequence_events", "session_summary", "interaction_strength",
-    "train_models", "evaluate_strategies", "run_recommendation_job", "publish_artifacts",
-    "artifact_manifest", "verify_artifacts", "load_artifacts",
+    "conform_catalog", "land_raw_layer", "session_funnel", "validate_events", "sequence_events", "session_summary",
+    "interaction_strength", "add_event_batch", "recommend_learned", "tune_hybrid_weights", "train_models",
+    "evaluate_strategies", "run_recommendation_job", "publish_artifacts", "artifact_manifest", "verify_artifacts",
+    "load_artifacts", "release_storefront",
 ]

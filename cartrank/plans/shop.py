@@ -10,7 +10,7 @@ Everything else stays lazy."""
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -244,16 +244,17 @@ def serve(shop: Shop) -> DataFrame:
     )
 
 
+def score_weights(shop: Shop, name: str, selected: bool, weights: dict[str, float]) -> DataFrame:
+    """The hybrid lists of one weighting, scored and summarised like the evaluation."""
+    recs = shop.offline("hybrid", weights).select(F.lit("hybrid").alias("strategy"), "context_id", "product_id", "rank")
+    metrics = evaluation.ranking_metrics(recs, shop.contexts, shop.pop_signal, shop.n_products, strategies=["hybrid"])
+    coverage = evaluation.catalog_coverage(recs, shop.n_products, strategies=["hybrid"])
+    return evaluation.evaluation_summary(metrics, coverage).select(
+        F.lit(name).alias("config_name"), F.lit(selected).alias("selected"), "k", "customers",
+        "precision", "recall", "hit_rate", "mrr", "diversity", "popularity_bias", "catalog_coverage",
+    )
+
+
 def compare_hybrid_configs(shop: Shop) -> DataFrame:
     """Every named weighting's hybrid list scored and summarised like the evaluation."""
-    out = None
-    for name, selected, weights in shop.configs:
-        recs = shop.offline("hybrid", weights).select(F.lit("hybrid").alias("strategy"), "context_id", "product_id", "rank")
-        metrics = evaluation.ranking_metrics(recs, shop.contexts, shop.pop_signal, shop.n_products, strategies=["hybrid"])
-        coverage = evaluation.catalog_coverage(recs, shop.n_products, strategies=["hybrid"])
-        summary = evaluation.evaluation_summary(metrics, coverage).select(
-            F.lit(name).alias("config_name"), F.lit(selected).alias("selected"), "k", "customers",
-            "precision", "recall", "hit_rate", "mrr", "diversity", "popularity_bias", "catalog_coverage",
-        )
-        out = summary if out is None else out.unionByName(summary)
-    return out
+    return reduce(DataFrame.unionByName, [score_weights(shop, *config) for config in shop.configs])

@@ -41,6 +41,11 @@ def search_catalog(spark: SparkSession, root: str) -> DataFrame:
     return serving.search_catalog(shop.catalog, shop.t.search_requests)
 
 
+def search_without_results(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return serving.search_without_results(shop.catalog, shop.t.search_requests)
+
+
 # ---- carts
 def clean_carts(spark: SparkSession, root: str) -> DataFrame:
     return Shop(spark, root).cart_lines

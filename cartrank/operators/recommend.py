@@ -14,8 +14,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartrank.functions.exprs import round6
 from cartrank.operators.ranking import apply_business_rules, normalized
-from cartrank.params import CATEGORY_CAP, HYBRID_SIGNALS, OFFLINE_LIST_SIZE, POPULARITY_LIST_SIZE
+from cartrank.params import CATEGORY_CAP, HYBRID_SIGNALS, OFFLINE_LIST_SIZE, PRODUCT_LIST_SIZE
 
 
 def cart_lines(contexts: DataFrame) -> DataFrame:
@@ -300,6 +301,28 @@ def product_contexts(products: DataFrame) -> DataFrame:
     )
 
 
+def recommend_for_products(
+    wanted: DataFrame,
+    products: DataFrame,
+    global_list: DataFrame,
+    fbt: DataFrame,
+    similarity: DataFrame,
+    weights: Mapping[str, float],
+) -> DataFrame:
+    """The hybrid list of every wanted product as a one-item cart."""
+    recs = recommend_hybrid(
+        product_contexts(wanted), products, global_list, fbt, similarity, weights, PRODUCT_LIST_SIZE, CATEGORY_CAP
+    )
+    return recs.select(
+        F.col("context_id").alias("product_id"),
+        "rank",
+        F.col("product_id").alias("recommended_id"),
+        round6("score").alias("score"),
+        "source_product_id",
+        "contributions",
+    )
+
+
 def cold_start_context(products: DataFrame) -> DataFrame:
     """The shopper with an empty cart and no preferences, as one context."""
     return products.sparkSession.range(1).select(

@@ -27,6 +27,7 @@ from cartrank.params import (
     TUNING_CUTOFF,
 )
 from cartrank.plans.event_store import EventStore
+from cartrank.plans.model_store import ModelStore
 from cartrank.plans.shop import Shop, compare_hybrid_configs, score_weights
 from cartrank.sources import artifacts, release
 from cartrank.sources.tables import EVENTS, SHOPPERS, read_table, read_typed
@@ -230,6 +231,21 @@ def add_event_batch(spark: SparkSession, root: str, first_new_day: str = FIRST_N
     return store.changed_interactions(store.add(shop.t.shop_events.where(~earlier), f"from {first_new_day}"))
 
 
+def model_store(shop: Shop, folder: str) -> ModelStore:
+    return ModelStore(shop.spark, folder, shop.products, shop.t.shoppers, shop.weights, shop.cutoff)
+
+
+def refresh_hybrid_table(spark: SparkSession, root: str, first_new_day: str = FIRST_NEW_DAY) -> DataFrame:
+    """Models and hybrid lists of the days before ``first_new_day``, brought up to date with the days from
+    then on; returns the products that now recommend other products, or in another order."""
+    layers = _layers(spark, "refresh")
+    shop = Shop(spark, root, workspace=layers.path("work"))
+    store = model_store(shop, layers.path("store"))
+    earlier = F.col("event_date") < first_new_day
+    store.add(shop.t.shop_events.where(earlier), f"before {first_new_day}")
+    return store.changed_lists(store.add(shop.t.shop_events.where(~earlier), f"from {first_new_day}"))
+
+
 LEARNED = "learned-model"
 
 
@@ -418,7 +434,7 @@ def release_storefront(spark: SparkSession, root: str, layers: Layers | None = N
 
 __all__ = [
     "conform_catalog", "land_raw_layer", "session_funnel", "validate_events", "sequence_events", "session_summary",
-    "interaction_strength", "add_event_batch", "recommend_learned", "tune_hybrid_weights", "train_models",
+    "interaction_strength", "add_event_batch", "refresh_hybrid_table", "recommend_learned", "tune_hybrid_weights", "train_models",
     "evaluate_strategies", "run_recommendation_job", "publish_artifacts", "artifact_manifest", "verify_artifacts",
     "load_artifacts", "release_storefront",
 ]

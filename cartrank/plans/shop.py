@@ -194,20 +194,8 @@ class Shop:
     def product_table(self, weights: dict[str, float] | None = None, only: DataFrame | None = None) -> DataFrame:
         """Hybrid top five for every product as a one-item cart, or for the products in ``only``."""
         wanted = self.products if only is None else self.products.join(only, "product_id", "left_semi")
-        ctx = recommend.product_contexts(wanted)
-        recs = recommend.recommend_hybrid(
-            ctx, self.products, self.global_list, self.fbt, self.similarity, weights or self.weights,
-            PRODUCT_LIST_SIZE, CATEGORY_CAP,
-        )
-        from cartrank.functions.exprs import round6
-
-        return recs.select(
-            F.col("context_id").alias("product_id"),
-            "rank",
-            F.col("product_id").alias("recommended_id"),
-            round6("score").alias("score"),
-            "source_product_id",
-            "contributions",
+        return recommend.recommend_for_products(
+            wanted, self.products, self.global_list, self.fbt, self.similarity, weights or self.weights
         )
 
     def cold_start(self) -> DataFrame:

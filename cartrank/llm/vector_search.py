@@ -2,8 +2,8 @@
 
 Vectors are turned by one random rotation and kept as the signs of their coordinates, with two
 numbers each: a factor that makes the estimated inner product unbiased and the width of its error.
-A query is compared with the packed bits of a whole block; only vectors whose upper bound reaches
-the k-th best lower bound are compared exactly.
+A task takes its queries through one block of vectors after another. Only vectors whose upper bound
+reaches the k-th best score found so far are compared exactly, so each block raises the bar for the next.
 """
 
 from __future__ import annotations
@@ -23,11 +23,17 @@ CONFIDENCE = 3.0
 #: Vectors, and queries, in one block. A task compares one block of each.
 BLOCK_ROWS = 8_192
 QUERIES_AT_ONCE = 256
+#: Vectors that a query without any score yet is compared with exactly, to set its first bar.
+FIRST_ROWS = 512
+#: Signs in a code at least. Short vectors are turned within a larger space: more signs, smaller errors.
+MIN_BITS = 128
 SEED = 7
 
 
 def rotation(dimension: int, seed: int = SEED) -> np.ndarray:
-    q, r = np.linalg.qr(np.random.default_rng(seed).normal(size=(dimension, dimension)))
+    """A random rotation, as a matrix from ``dimension`` components to at least ``MIN_BITS``."""
+    bits = max(dimension, MIN_BITS)
+    q, r = np.linalg.qr(np.random.default_rng(seed).normal(size=(bits, dimension)))
     return q * np.sign(np.diag(r))
 
 
@@ -85,36 +91,81 @@ def nearest_vectors(
     queries = stages.keep(_blocks(sound.where("asks").drop("asks"), "query", None), "queries")
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number, best = None, None
         for frame in frames:
             for row in frame.itertuples():
-                yield from _search_block(row, dimension, turn, k)
+                if row.query != number:
+                    if best is not None:
+                        yield best.rows()
+                    number, best = row.query, _Best(row, turn, k)
+                best.meet(row)
+        if best is not None:
+            yield best.rows()
 
     # Every block of queries meets every block of vectors, and so each row of this table is one task's work.
     numbers = queries.agg(F.collect_list("query").alias("numbers")).first()[0]
     meetings = data.withColumn("query", F.explode(F.array(*map(F.lit, numbers)).cast("array<long>"))).join(queries, "query")
-    found = meetings.repartition("data", "query").mapInPandas(search, "query_id long, vec_id long, score double")
+    found = meetings.repartition("data", "query").sortWithinPartitions("query").mapInPandas(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _search_block(row, dimension: int, turn: np.ndarray, k: int) -> Iterator[pd.DataFrame]:
-    ids, query_ids = np.array(row.data_ids), np.array(row.query_ids)
-    vectors = np.frombuffer(row.data_vectors).reshape(-1, dimension)
-    queries = np.frombuffer(row.query_vectors).reshape(-1, dimension)
-    factors, errors = np.frombuffer(row.factors), np.frombuffer(row.errors)
-    packed = np.frombuffer(row.bits, np.uint8).reshape(len(ids), -1)
-    signs = np.unpackbits(packed, axis=1, count=dimension).astype(np.float32) * 2 - 1
-    for at in range(0, len(queries), QUERIES_AT_ONCE):
-        asked, own = queries[at : at + QUERIES_AT_ONCE], query_ids[at : at + QUERIES_AT_ONCE]
-        estimate = (asked @ turn.T).astype(np.float32) @ signs.T * factors
-        slack = CONFIDENCE * np.linalg.norm(asked, axis=1)[:, None] * errors + 1e-6 * np.abs(estimate)
-        low = np.where(own[:, None] == ids, -np.inf, estimate - slack)
-        bound = np.partition(low, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(asked), -np.inf)
-        for query, query_id, near in zip(asked, own, estimate + slack >= bound[:, None], strict=True):
-            near = np.flatnonzero(near & (ids != query_id))
-            score = (vectors[near] * query).sum(axis=1)
-            best = np.lexsort([ids[near], -score])[:k]
-            yield pd.DataFrame({"query_id": query_id, "vec_id": ids[near][best], "score": score[best]})
+class _Best:
+    """The best ``k`` vectors that one block of queries has met so far."""
+
+    def __init__(self, row, turn: np.ndarray, k: int):
+        self.turn, self.k, self.seen = turn, k, 0
+        self.ids = np.array(row.query_ids)
+        self.queries = np.frombuffer(row.query_vectors).reshape(len(self.ids), -1)
+        self.lengths = np.linalg.norm(self.queries, axis=1)
+        self.turned = np.column_stack([self.queries @ turn.T, self.lengths]).astype(np.float32)
+        self.bar = np.full(len(self.ids), -np.inf)
+        self.found = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))  # query's place, vector's id, score
+
+    def meet(self, row) -> None:
+        """Compares the queries with one block of vectors, in parts that grow with what they have seen."""
+        ids, bits = np.array(row.data_ids), len(self.turn)
+        vectors = np.frombuffer(row.data_vectors).reshape(len(ids), -1)
+        factors, errors = np.frombuffer(row.factors), np.frombuffer(row.errors)
+        signs = np.unpackbits(np.frombuffer(row.bits, np.uint8).reshape(len(ids), -1), axis=1, count=bits) * 2.0 - 1
+        # One product with a turned query and its length gives the upper bound, with room for rounding.
+        slack = CONFIDENCE * errors + 1e-5 * np.sqrt(bits) * factors
+        bounds = np.column_stack([signs * factors[:, None], slack]).astype(np.float32)
+        start = 0
+        while start < len(ids):
+            stop = min(len(ids), start + max(FIRST_ROWS, 3 * self.seen))
+            self._compare(ids[start:stop], vectors[start:stop], bounds[start:stop])
+            self.seen += stop - start
+            start = stop
+
+    def _compare(self, ids: np.ndarray, vectors: np.ndarray, bounds: np.ndarray) -> None:
+        places, near, scores = [self.found[0]], [self.found[1]], [self.found[2]]
+        bar = np.nextafter(self.bar.astype(np.float32), np.float32(-np.inf))
+        rounding = 1e-9 * self.lengths * np.sqrt((vectors**2).sum(axis=1).max())
+        for at in range(0, len(self.ids), QUERIES_AT_ONCE):
+            upper = self.turned[at : at + QUERIES_AT_ONCE] @ bounds.T
+            # Bounds too large for a number of this width are no reason to leave a vector out.
+            chosen = ~(upper < bar[at : at + QUERIES_AT_ONCE, None])
+            for i, row in enumerate(chosen, at):
+                hit = np.flatnonzero(row)
+                hit = hit[~(vectors[hit] @ self.queries[i] < self.bar[i] - rounding[i])]
+                # Summed row by row, so that equal vectors score alike wherever they lie.
+                score = (vectors[hit] * self.queries[i]).sum(axis=1)
+                good = (score >= self.bar[i]) & (ids[hit] != self.ids[i])
+                places.append(np.full(good.sum(), i))
+                near.append(ids[hit[good]])
+                scores.append(score[good])
+        place, near, score = map(np.concatenate, (places, near, scores))
+        order = np.lexsort([near, -score, place])
+        place, near, score = place[order], near[order], score[order]
+        rank = np.arange(len(place)) - np.searchsorted(place, place)
+        self.bar[place[rank == self.k - 1]] = score[rank == self.k - 1]
+        kept = rank < self.k
+        self.found = place[kept], near[kept], score[kept]
+
+    def rows(self) -> pd.DataFrame:
+        place, near, score = self.found
+        return pd.DataFrame({"query_id": self.ids[place], "vec_id": near, "score": score})
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Nearest vectors by inner product, from one bit per dimension.
+"""Nearest vectors by inner product, from the signs of their rotated coordinates.
 
 Vectors are turned by one random rotation and kept as the signs of their coordinates, with two
 numbers each: a factor that makes the estimated inner product unbiased and the width of its error.

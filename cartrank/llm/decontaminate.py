@@ -9,7 +9,7 @@ runs can be cut.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -135,6 +135,18 @@ class ItemAutomaton:
         return spans, items
 
 
+def scan_texts(automaton: ItemAutomaton, texts: Iterable[str | None]) -> tuple[list[int], list[tuple[list, set]]]:
+    """Number of words, and hit runs with items, of every text.
+
+    Only one text is held as words at a time: the words of a whole batch take many times its size.
+    """
+    sizes, found = [], []
+    for words in map(split_words, texts):
+        sizes.append(len(words))
+        found.append(automaton.scan(words))
+    return sizes, found
+
+
 def _shards(benchmark: DataFrame, limit: int) -> list[DataFrame]:
     size = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = max(1, math.ceil(2 * size / limit))
@@ -169,12 +181,11 @@ def find_benchmark_passages(
         def scan(frames: Iterator[pd.DataFrame], items=items, later=number > 0) -> Iterator[pd.DataFrame]:
             automaton = ItemAutomaton(items.value, window)
             for frame in frames:
-                words = [split_words(t) for t in frame.text]
-                found = [automaton.scan(w) for w in words]
+                sizes, found = scan_texts(automaton, frame.text)
                 if later:
                     found = [_unite(*f, *o) for f, o in zip(found, zip(frame.spans, frame["items"]), strict=True)]
                 yield frame.drop(columns=added.names, errors="ignore").assign(
-                    n_words=[len(w) for w in words], spans=[s for s, _ in found], items=[sorted(i) for _, i in found]
+                    n_words=sizes, spans=[s for s, _ in found], items=[sorted(i) for _, i in found]
                 )
 
         kept = [f for f in out.schema if f.name not in added.names]

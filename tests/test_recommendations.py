@@ -80,6 +80,15 @@ def test_hybrid_scores_worked_out_by_hand(spark, products):
     assert scores["new", "p2"] == pytest.approx(0.2)
 
 
+def test_only_reached_products_share_a_signal(spark, products):
+    # With one edge, the least and the greatest score are the same.
+    found = recommend.recommend_hybrid(
+        contexts(spark), products, popular(spark), edges(spark, [("p2", "p4", 4.0, 1)]), edges(spark, [("p2", "p6", 0.5, 1)]), WEIGHTS, 10, None
+    )
+    shares = {r["product_id"]: (r["contributions"]["basket"], r["contributions"]["similarity"]) for r in found.where("context_id = 'ann'").collect()}
+    assert shares == {"p4": (0.2, 0.0), "p6": (0.0, 0.15), "p1": (0.0, 0.0), "p3": (0.0, 0.0)}
+
+
 def test_metrics_worked_out_by_hand(spark):
     customers = spark.createDataFrame(
         [("ann", ["a", "b"], "value", "established"), ("bob", ["z"], None, "sparse_or_new")],
@@ -130,6 +139,15 @@ def test_pruned_hybrid_loses_no_better_product(shop):
     assert short == {c: listed[:10] for c, listed in whole.items()}
 
 
+def test_signals_are_gathered_once_for_all_weightings(spark, sf001, monkeypatch):
+    gathered = []
+    gather = recommend.hybrid_signals
+    monkeypatch.setattr(recommend, "hybrid_signals", lambda *args: gathered.append(args) or gather(*args))
+    shop = Shop(spark, sf001)
+    assert compare_hybrid_configs(shop).count() == 3 * len(shop.configs)
+    assert len(gathered) == 1
+
+
 def test_selected_config_row_equals_summary(shop):
     compare = {(r["config_name"], r["k"]): r for r in compare_hybrid_configs(shop).collect()}
     selected = next(n for n, chosen, _ in shop.configs if chosen)

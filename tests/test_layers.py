@@ -54,6 +54,16 @@ def test_row_numbers_with_further_columns(spark):
     assert found.select(*plain.columns).exceptAll(plain).count() == 0 and found.count() == 200_000
 
 
+def test_row_numbers_move_rows_once(spark):
+    rows = spark.range(1000).selectExpr("id % 3 AS g", "-id AS k")
+    found = row_numbers(rows, ["g"], [F.col("k").asc()], "n")
+    # Beside the stored rows, only the few that say where groups start may be sent anywhere.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "hashpartitioning" not in plan
+    assert found.where("n <> floor((999 + k) / 3) + 1").isEmpty()
+
+
+
 def test_a_large_day_is_written_by_several_tasks(spark, tmp_path):
     key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     before = spark.conf.get(key)
